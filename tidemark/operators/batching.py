@@ -95,6 +95,7 @@ class StartPlan:
     batches: int
     first_end: int
     last_end: int
+    versions: int = 0
     events: list = field(default_factory=list, repr=False)
 
 
@@ -273,14 +274,16 @@ def _single_batch(spark: SparkSession, hist: DataFrame, starts: list[int]) -> Ba
     sums = {}
     if top is not None:
         aggs = [F.sum(F.when(F.col(_H) > F.lit(s), F.col(_N)).otherwise(F.lit(0))).alias(f"p{i}") for i, s in enumerate(starts)]
+        aggs += [F.count_if(F.col(_H) > F.lit(s)).alias(f"v{i}") for i, s in enumerate(starts)]
         r = hist.agg(*aggs).collect()[0]
         sums = {s: int(r[f"p{i}"] or 0) for i, s in enumerate(starts)}
+        nvers = {s: int(r[f"v{i}"] or 0) for i, s in enumerate(starts)}
     plans = {}
     parts = []
     for s in starts:
         pending = sums.get(s, 0)
         if pending:
-            plans[s] = StartPlan(s, pending, 1, int(top), int(top))
+            plans[s] = StartPlan(s, pending, 1, int(top), int(top), nvers[s])
             parts.append(
                 hist.where(F.col(_H) > F.lit(s)).select(
                     F.lit(s).cast("long").alias("start"),
@@ -331,9 +334,10 @@ def plan_batches(
 
 def _plan(spark: SparkSession, blocked: DataFrame, starts: list[int], cap: int) -> BatchPlan:
     below = [F.sum(F.when(F.col(_H) <= F.lit(s), F.col(_N)).otherwise(F.lit(0))).alias(f"b{i}") for i, s in enumerate(starts)]
+    below += [F.count_if(F.col(_H) <= F.lit(s)).alias(f"c{i}") for i, s in enumerate(starts)]
     totals = (
         blocked.groupBy(_BLOCK)
-        .agg(F.sum(_N).alias("total"), F.min(_H).alias("min_h"), F.max(_H).alias("max_h"), *below)
+        .agg(F.sum(_N).alias("total"), F.count(F.lit(1)).alias("nv"), F.min(_H).alias("min_h"), F.max(_H).alias("max_h"), *below)
         .collect()
     )
     totals.sort(key=lambda r: r[_BLOCK])
@@ -348,6 +352,8 @@ def _plan(spark: SparkSession, blocked: DataFrame, starts: list[int], cap: int)
     total = acc
     top = int(totals[-1]["max_h"])
     s_at = {s: sum(int(r[f"b{i}"] or 0) for r in totals) for i, s in enumerate(starts)}
+    all_versions = sum(int(r["nv"]) for r in totals)
+    v_after = {s: all_versions - sum(int(r[f"c{i}"] or 0) for r in totals) for i, s in enumerate(starts)}
     targets = sorted({s_at[s] + cap for s in starts if s_at[s] + cap <= total})
 
     runs = blocked.groupBy(_BLOCK).applyInPandas(_summaries(offsets, cap, targets), _RUN_SCHEMA).collect()
@@ -395,7 +401,7 @@ def _plan(spark: SparkSession, blocked: DataFrame, starts: list[int], cap: int)
         if p < total:
             count += 1
         walks[s] = events
-        plans[s] = StartPlan(s, pending, count, s, top)
+        plans[s] = StartPlan(s, pending, count, s, top, v_after[s])
 
     # Resolve the first and last batch end inside each block a chain enters.
     wanted: dict[int, list[int]] = {}
