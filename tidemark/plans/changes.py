@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.columns import OP, VERSION
-from tidemark.operators.attach import attach_rows, entry_rows, tombstones
+from tidemark.operators.attach import entry_rows, tombstones
 from tidemark.operators.layout import align_by_version, in_version_order
 from tidemark.operators.netting import net_changes as net
 from tidemark.operators.netting import read_changes, version_range as in_range
@@ -129,6 +129,158 @@ def change_counts_by_operation(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def net_then_attach(spark: SparkSession, tables_dir: str, start: int, end: int | None) -> DataFrame:
-    t = tracked(spark, tables_dir, "accounts")
-    return attach_rows(net(t.log, t.keys, since=start, end=end), t.table, t.keys)
+# Reference SQL for the jobs above, over the standard tables registered as
+# views under their own names. Each states the job's result without Spark.
+
+_ACCOUNT_VALUES = "a.owner_name, a.email, a.balance, a.currency, a.status, a.opened_on, a.updated_at, a.tags, a.notes, a.row_version"
+_POSTING_VALUES = "p.account_id, p.amount, p.side, p.memo, p.posted_at, p.value_date, p.cost_center"
+_NET_OP = "CASE WHEN n.last_op = 'D' THEN 'D' WHEN n.first_op = 'I' THEN 'I' ELSE 'U' END"
+
+READ_CHANGES_RANGE_SQL = f"""
+WITH bounds AS (
+  SELECT max(SYS_CHANGE_VERSION) // 4 AS s, 3 * max(SYS_CHANGE_VERSION) // 4 AS e FROM account_changes
+),
+entries AS (
+  SELECT DISTINCT SYS_CHANGE_VERSION AS v, SYS_CHANGE_OPERATION AS op, account_id
+  FROM account_changes WHERE SYS_CHANGE_VERSION > (SELECT s FROM bounds)
+),
+n AS (
+  SELECT account_id, max(v) AS v, arg_max(op, v) AS last_op, arg_min(op, v) AS first_op
+  FROM entries GROUP BY account_id
+)
+SELECT n.v AS SYS_CHANGE_VERSION, {_NET_OP} AS SYS_CHANGE_OPERATION, n.account_id, {_ACCOUNT_VALUES}
+FROM n LEFT JOIN accounts a ON a.account_id = n.account_id
+WHERE n.v <= (SELECT e FROM bounds)
+"""
+
+READ_CHANGES_SINCE_SQL = f"""
+WITH entries AS (
+  SELECT DISTINCT SYS_CHANGE_VERSION AS v, SYS_CHANGE_OPERATION AS op, account_id
+  FROM account_changes WHERE SYS_CHANGE_VERSION > 0
+),
+n AS (
+  SELECT account_id, max(v) AS v, arg_max(op, v) AS last_op, arg_min(op, v) AS first_op
+  FROM entries GROUP BY account_id
+)
+SELECT n.v AS SYS_CHANGE_VERSION, {_NET_OP} AS SYS_CHANGE_OPERATION, n.account_id, {_ACCOUNT_VALUES}
+FROM n LEFT JOIN accounts a ON a.account_id = n.account_id
+"""
+
+_POSTING_NET = """
+WITH entries AS (
+  SELECT DISTINCT SYS_CHANGE_VERSION AS v, SYS_CHANGE_OPERATION AS op, journal_id, line_no
+  FROM posting_changes WHERE SYS_CHANGE_VERSION > 0
+),
+n AS (
+  SELECT journal_id, line_no, max(v) AS v, arg_max(op, v) AS last_op, arg_min(op, v) AS first_op
+  FROM entries GROUP BY journal_id, line_no
+)
+"""
+
+READ_COMPOSITE_CHANGES_SQL = f"""{_POSTING_NET}
+SELECT n.v AS SYS_CHANGE_VERSION, {_NET_OP} AS SYS_CHANGE_OPERATION, n.journal_id, n.line_no, {_POSTING_VALUES}
+FROM n LEFT JOIN postings p ON p.journal_id = n.journal_id AND p.line_no = n.line_no
+"""
+
+CHANGE_ROW_LAYOUT_SQL = f"""{_POSTING_NET}
+SELECT n.v AS SYS_CHANGE_VERSION, {_NET_OP} AS SYS_CHANGE_OPERATION, n.line_no, n.journal_id, {_POSTING_VALUES}
+FROM n LEFT JOIN postings p ON p.journal_id = n.journal_id AND p.line_no = n.line_no
+"""
+
+_BOTH_CURSORS = """
+WITH cuts AS (
+  SELECT 0::BIGINT AS since UNION ALL SELECT max(SYS_CHANGE_VERSION) // 2 FROM account_changes
+),
+entries AS (
+  SELECT DISTINCT SYS_CHANGE_VERSION AS v, SYS_CHANGE_OPERATION AS op, account_id FROM account_changes
+),
+n AS (
+  SELECT cuts.since, e.account_id, max(e.v) AS v, arg_max(e.op, e.v) AS last_op, arg_min(e.op, e.v) AS first_op
+  FROM cuts JOIN entries e ON e.v > cuts.since GROUP BY cuts.since, e.account_id
+)
+"""
+
+NET_CHANGES_SQL = f"""{_BOTH_CURSORS}
+SELECT n.since, n.v AS SYS_CHANGE_VERSION, {_NET_OP} AS SYS_CHANGE_OPERATION, n.account_id FROM n
+"""
+
+LAST_CHANGES_SQL = f"""{_BOTH_CURSORS}
+SELECT n.since, n.v AS SYS_CHANGE_VERSION, n.last_op AS SYS_CHANGE_OPERATION, n.account_id FROM n
+"""
+
+ATTACH_ROWS_SQL = f"""
+SELECT e.v AS SYS_CHANGE_VERSION, e.op AS SYS_CHANGE_OPERATION, e.account_id, {_ACCOUNT_VALUES}
+FROM (SELECT DISTINCT SYS_CHANGE_VERSION AS v, SYS_CHANGE_OPERATION AS op, account_id FROM account_changes) e
+LEFT JOIN accounts a ON a.account_id = e.account_id
+"""
+
+ATTACH_ROWS_COMPOSITE_SQL = f"""
+SELECT e.v AS SYS_CHANGE_VERSION, e.op AS SYS_CHANGE_OPERATION, e.journal_id, e.line_no, {_POSTING_VALUES}
+FROM (
+  SELECT DISTINCT SYS_CHANGE_VERSION AS v, SYS_CHANGE_OPERATION AS op, journal_id, line_no FROM posting_changes
+) e
+LEFT JOIN postings p ON p.journal_id = e.journal_id AND p.line_no = e.line_no
+"""
+
+DELETE_TOMBSTONES_SQL = """
+SELECT max(SYS_CHANGE_VERSION) AS SYS_CHANGE_VERSION, 'D' AS SYS_CHANGE_OPERATION, account_id
+FROM account_changes WHERE SYS_CHANGE_VERSION > 0
+GROUP BY account_id
+HAVING arg_max(SYS_CHANGE_OPERATION, SYS_CHANGE_VERSION) = 'D'
+"""
+
+VERSION_RANGE_SQL = """
+WITH m AS (SELECT max(SYS_CHANGE_VERSION) AS m FROM account_changes)
+SELECT (SELECT m // 4 FROM m) AS lower, c.*
+FROM account_changes c
+WHERE c.SYS_CHANGE_VERSION > (SELECT m // 4 FROM m) AND c.SYS_CHANGE_VERSION <= (SELECT m // 2 FROM m)
+UNION ALL
+SELECT -1::BIGINT AS lower, c.*
+FROM account_changes c
+WHERE c.SYS_CHANGE_VERSION <= (SELECT m // 2 FROM m)
+"""
+
+ORDERED_CHANGES_SQL = f"""
+WITH floor AS (
+  SELECT coalesce(
+    (SELECT min_valid_version FROM tracked_tables WHERE table_name = 'accounts'),
+    (SELECT min(SYS_CHANGE_VERSION) - 1 FROM account_changes)) AS s
+),
+entries AS (
+  SELECT DISTINCT SYS_CHANGE_VERSION AS v, SYS_CHANGE_OPERATION AS op, account_id
+  FROM account_changes WHERE SYS_CHANGE_VERSION > (SELECT s FROM floor)
+),
+n AS (
+  SELECT account_id, max(v) AS v, arg_max(op, v) AS last_op, arg_min(op, v) AS first_op
+  FROM entries GROUP BY account_id
+)
+SELECT row_number() OVER (ORDER BY n.v, n.account_id) AS seq,
+       n.v AS SYS_CHANGE_VERSION, {_NET_OP} AS SYS_CHANGE_OPERATION, n.account_id, {_ACCOUNT_VALUES}
+FROM n LEFT JOIN accounts a ON a.account_id = n.account_id
+"""
+
+CHANGE_COUNTS_BY_OPERATION_SQL = """
+WITH bounds AS (
+  SELECT max(SYS_CHANGE_VERSION) // 4 AS s, 3 * max(SYS_CHANGE_VERSION) // 4 AS e FROM account_changes
+),
+entries AS (
+  SELECT DISTINCT SYS_CHANGE_VERSION AS v, SYS_CHANGE_OPERATION AS op, account_id
+  FROM account_changes WHERE SYS_CHANGE_VERSION > (SELECT s FROM bounds)
+),
+n AS (
+  SELECT account_id, max(v) AS v, arg_max(op, v) AS last_op, arg_min(op, v) AS first_op
+  FROM entries GROUP BY account_id
+),
+kept AS (SELECT * FROM n WHERE v <= (SELECT e FROM bounds)),
+modes AS (
+  SELECT 'net' AS mode, CASE WHEN last_op = 'D' THEN 'D' WHEN first_op = 'I' THEN 'I' ELSE 'U' END AS op FROM kept
+  UNION ALL
+  SELECT 'last' AS mode, last_op AS op FROM kept
+),
+grid AS (
+  SELECT m.mode, o.op FROM (VALUES ('net'), ('last')) m(mode), (VALUES ('I'), ('U'), ('D')) o(op)
+)
+SELECT grid.mode, grid.op AS SYS_CHANGE_OPERATION, count(modes.op)::BIGINT AS changes
+FROM grid LEFT JOIN modes ON modes.mode = grid.mode AND modes.op = grid.op
+GROUP BY grid.mode, grid.op
+"""

@@ -135,3 +135,137 @@ def approx_version_boundaries(spark: SparkSession, tables_dir: str, parts: int =
     return q.select(F.posexplode("q").alias("pos", VERSION)).select(
         (F.col("pos") + 1).cast("int").alias("boundary"), F.col(VERSION).cast("long").alias(VERSION)
     )
+
+
+# Reference SQL for the jobs above, over the standard tables registered as
+# views under their own names. Each states the job's result without Spark.
+
+_ACCOUNT_FEED = """
+cfg AS (
+  SELECT coalesce(
+           (SELECT min_valid_version FROM tracked_tables WHERE table_name = 'accounts'),
+           (SELECT min(SYS_CHANGE_VERSION) - 1 FROM account_changes)) AS c,
+         coalesce((SELECT max_changes FROM tracked_tables WHERE table_name = 'accounts'), 1000) AS n,
+         (SELECT max(SYS_CHANGE_VERSION) FROM account_changes) AS m
+),
+latest AS (
+  SELECT account_id, max(SYS_CHANGE_VERSION) AS h, arg_max(SYS_CHANGE_OPERATION, SYS_CHANGE_VERSION) AS op
+  FROM account_changes GROUP BY account_id
+)"""
+
+_FLOOR_OF = """coalesce(t.min_valid_version,
+           CASE t.table_name
+             WHEN 'accounts' THEN (SELECT min(SYS_CHANGE_VERSION) - 1 FROM account_changes)
+             WHEN 'postings' THEN (SELECT min(SYS_CHANGE_VERSION) - 1 FROM posting_changes)
+           END)"""
+
+PENDING_VERSIONS_SQL = f"""
+WITH {_ACCOUNT_FEED}
+SELECT h AS SYS_CHANGE_VERSION, count(*)::BIGINT AS changes
+FROM latest WHERE h > (SELECT c FROM cfg) GROUP BY h
+"""
+
+CAPPED_VERSIONS_SQL = f"""
+WITH {_ACCOUNT_FEED},
+ranked AS (
+  SELECT h, row_number() OVER (ORDER BY h) AS rn FROM latest WHERE h > (SELECT c FROM cfg)
+)
+SELECT DISTINCT h AS SYS_CHANGE_VERSION FROM ranked
+WHERE (SELECT n FROM cfg) <= 0 OR rn <= (SELECT n FROM cfg)
+"""
+
+NEXT_BATCH_END_SQL = f"""
+WITH {_ACCOUNT_FEED},
+cursors AS (
+  SELECT DISTINCT x AS c FROM (
+    SELECT 0::BIGINT AS x UNION ALL SELECT c FROM cfg UNION ALL SELECT m // 2 FROM cfg UNION ALL SELECT m FROM cfg)
+),
+pending AS (
+  SELECT cursors.c, l.h, row_number() OVER (PARTITION BY cursors.c ORDER BY l.h) AS rn
+  FROM cursors JOIN latest l ON l.h > cursors.c
+)
+SELECT cursors.c AS cursor,
+       coalesce(max(p.h) FILTER (WHERE (SELECT n FROM cfg) <= 0 OR p.rn <= (SELECT n FROM cfg)), cursors.c) AS batch_end
+FROM cursors LEFT JOIN pending p ON p.c = cursors.c
+GROUP BY cursors.c
+"""
+
+CURRENT_VERSION_SQL = """
+SELECT max(v)::BIGINT AS current_version FROM (
+  SELECT SYS_CHANGE_VERSION AS v FROM account_changes
+  UNION ALL
+  SELECT SYS_CHANGE_VERSION AS v FROM posting_changes)
+"""
+
+MIN_VALID_VERSION_SQL = f"""
+SELECT t.table_name, {_FLOOR_OF} AS min_valid_version FROM tracked_tables t
+"""
+
+TRACKED_TABLE_SETTINGS_SQL = f"""
+SELECT t.table_name, t.enabled,
+       coalesce(t.max_changes, 1000)::INTEGER AS max_changes,
+       coalesce(t.max_changes, 1000) > 0 AS capped,
+       {_FLOOR_OF} AS min_valid_version,
+       len(list_filter(t.key_columns, lambda k: trim(k) <> ''))::INTEGER AS key_count
+FROM tracked_tables t
+"""
+
+# The greedy cut, one batch per step of a recursive query: from a cursor, the
+# batch ends at the first version where the running count of pending keys
+# reaches the cap, or at the last pending version.
+ASSIGN_BATCHES_SQL = f"""
+WITH RECURSIVE {_ACCOUNT_FEED},
+pending AS (SELECT account_id, h FROM latest WHERE h > (SELECT c FROM cfg)),
+cum AS (
+  SELECT h, sum(k) OVER (ORDER BY h) AS s FROM (SELECT h, count(*) AS k FROM pending GROUP BY h)
+),
+cuts(be, sbe) AS (
+  SELECT (SELECT c FROM cfg), 0::HUGEINT
+  UNION ALL
+  SELECT nxt.be, (SELECT s FROM cum WHERE cum.h = nxt.be)
+  FROM (
+    SELECT (SELECT CASE WHEN (SELECT n FROM cfg) <= 0 THEN max(h)
+                        ELSE coalesce(min(h) FILTER (WHERE s >= cuts.sbe + (SELECT n FROM cfg)), max(h)) END
+            FROM cum) AS be
+    FROM cuts WHERE cuts.be < (SELECT max(h) FROM cum)
+  ) nxt
+)
+SELECT p.account_id, p.h AS SYS_CHANGE_VERSION, (SELECT min(be) FROM cuts WHERE cuts.be >= p.h) AS batch_end
+FROM pending p
+"""
+
+NEXT_BATCH_CHANGES_SQL = f"""
+WITH {_ACCOUNT_FEED},
+ranked AS (
+  SELECT h, row_number() OVER (ORDER BY h) AS rn FROM latest WHERE h > (SELECT m // 2 FROM cfg)
+),
+e AS (
+  SELECT max(h) FILTER (WHERE (SELECT n FROM cfg) <= 0 OR rn <= (SELECT n FROM cfg)) AS e FROM ranked
+)
+SELECT l.h AS SYS_CHANGE_VERSION, l.op AS SYS_CHANGE_OPERATION, l.account_id,
+       a.owner_name, a.email, a.balance, a.currency, a.status, a.opened_on, a.updated_at, a.tags, a.notes, a.row_version
+FROM latest l LEFT JOIN accounts a ON a.account_id = l.account_id
+WHERE l.h > (SELECT m // 2 FROM cfg) AND l.h <= (SELECT e FROM e)
+"""
+
+CHANGES_PER_VERSION_SQL = """
+SELECT v AS SYS_CHANGE_VERSION,
+       count(*) FILTER (WHERE op = 'I')::BIGINT AS inserts,
+       count(*) FILTER (WHERE op = 'U')::BIGINT AS updates,
+       count(*) FILTER (WHERE op = 'D')::BIGINT AS deletes,
+       count(*)::BIGINT AS entries
+FROM (SELECT DISTINCT SYS_CHANGE_VERSION AS v, SYS_CHANGE_OPERATION AS op, account_id FROM account_changes)
+GROUP BY v
+"""
+
+MOST_CHANGED_KEYS_SQL = """
+WITH per AS (
+  SELECT account_id, count(DISTINCT SYS_CHANGE_VERSION)::BIGINT AS entries,
+         min(SYS_CHANGE_VERSION) AS first_version, max(SYS_CHANGE_VERSION) AS last_version
+  FROM account_changes GROUP BY account_id
+),
+ranked AS (
+  SELECT row_number() OVER (ORDER BY entries DESC, account_id)::INTEGER AS rank, * FROM per
+)
+SELECT rank, account_id, entries, first_version, last_version FROM ranked WHERE rank <= 20
+"""
