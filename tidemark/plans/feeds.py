@@ -239,3 +239,157 @@ __all__ = [
     "upsert_into_replica",
     "watch_changes_continuously",
 ]
+
+
+# Reference SQL for the jobs above, over the standard tables registered as
+# views under their own names. Each states the job's result without Spark:
+# a recursive query cuts the batches one at a time, each ending at the first
+# version where the running count of pending keys reaches the cap.
+
+_ACCOUNT_VALUES = "a.owner_name, a.email, a.balance, a.currency, a.status, a.opened_on, a.updated_at, a.tags, a.notes, a.row_version"
+_POSTING_VALUES = "p.account_id, p.amount, p.side, p.memo, p.posted_at, p.value_date, p.cost_center"
+
+_FEED_BATCHES = """
+cfg AS (
+  SELECT coalesce(
+           (SELECT min_valid_version FROM tracked_tables WHERE table_name = '{table}'),
+           (SELECT min(SYS_CHANGE_VERSION) - 1 FROM {log})) AS c,
+         coalesce((SELECT max_changes FROM tracked_tables WHERE table_name = '{table}'), 1000) AS n
+),
+pending AS (
+  SELECT {keys}, max(SYS_CHANGE_VERSION) AS h, arg_max(SYS_CHANGE_OPERATION, SYS_CHANGE_VERSION) AS op
+  FROM {log} GROUP BY {keys} HAVING max(SYS_CHANGE_VERSION) > (SELECT c FROM cfg)
+),
+cum AS (SELECT h, sum(k) OVER (ORDER BY h) AS s FROM (SELECT h, count(*) AS k FROM pending GROUP BY h)),
+cuts(be, sbe) AS (
+  SELECT (SELECT c FROM cfg), 0::HUGEINT
+  UNION ALL
+  SELECT nxt.be, (SELECT s FROM cum WHERE cum.h = nxt.be)
+  FROM (
+    SELECT (SELECT CASE WHEN (SELECT n FROM cfg) <= 0 THEN max(h)
+                        ELSE coalesce(min(h) FILTER (WHERE s >= cuts.sbe + (SELECT n FROM cfg)), max(h)) END
+            FROM cum) AS be
+    FROM cuts WHERE cuts.be < (SELECT max(h) FROM cum)
+  ) nxt
+),
+ranges AS (SELECT lag(be) OVER (ORDER BY be) AS batch_start, be AS batch_end FROM cuts),
+labelled AS (
+  SELECT r.batch_start, r.batch_end, p.*
+  FROM pending p JOIN ranges r ON r.batch_end = (SELECT min(be) FROM cuts WHERE cuts.be >= p.h)
+)"""
+
+_ACCOUNT_BATCHES = _FEED_BATCHES.format(table="accounts", log="account_changes", keys="account_id")
+_POSTING_BATCHES = _FEED_BATCHES.format(table="postings", log="posting_changes", keys="journal_id, line_no")
+
+DRAIN_CHANGES_SQL = f"""
+WITH RECURSIVE {_ACCOUNT_BATCHES}
+SELECT l.batch_start, l.batch_end, l.h AS SYS_CHANGE_VERSION, l.op AS SYS_CHANGE_OPERATION, l.account_id, {_ACCOUNT_VALUES}
+FROM labelled l LEFT JOIN accounts a ON a.account_id = l.account_id
+"""
+
+BATCH_MANIFEST_SQL = f"""
+WITH RECURSIVE {_ACCOUNT_BATCHES}
+SELECT batch_start, batch_end, count(DISTINCT h)::BIGINT AS versions, count(*)::BIGINT AS changes,
+       CASE WHEN (SELECT n FROM cfg) > 0 THEN count(*) > (SELECT n FROM cfg) ELSE false END AS over_cap
+FROM labelled GROUP BY batch_start, batch_end
+"""
+
+STREAM_ACCOUNT_CHANGES_SQL = f"""
+WITH RECURSIVE {_ACCOUNT_BATCHES}
+SELECT l.h AS SYS_CHANGE_VERSION, l.op AS SYS_CHANGE_OPERATION, l.account_id, {_ACCOUNT_VALUES}
+FROM labelled l LEFT JOIN accounts a ON a.account_id = l.account_id
+"""
+
+LANDED_ACCOUNT_BATCHES_SQL = f"""
+WITH RECURSIVE {_ACCOUNT_BATCHES}
+SELECT l.batch_end, l.h AS SYS_CHANGE_VERSION, l.op AS SYS_CHANGE_OPERATION, l.account_id, {_ACCOUNT_VALUES}
+FROM labelled l LEFT JOIN accounts a ON a.account_id = l.account_id
+"""
+
+STREAM_POSTING_CHANGES_SQL = f"""
+WITH RECURSIVE {_POSTING_BATCHES}
+SELECT l.batch_end, l.h AS SYS_CHANGE_VERSION, l.op AS SYS_CHANGE_OPERATION, l.journal_id, l.line_no, {_POSTING_VALUES}
+FROM labelled l LEFT JOIN postings p ON p.journal_id = l.journal_id AND p.line_no = l.line_no
+"""
+
+_SHARED_END_BATCHES = """
+cfg_{name} AS (
+  SELECT coalesce(
+           (SELECT min_valid_version FROM tracked_tables WHERE table_name = '{table}'),
+           (SELECT min(SYS_CHANGE_VERSION) - 1 FROM {log})) AS c,
+         coalesce((SELECT max_changes FROM tracked_tables WHERE table_name = '{table}'), 1000) AS n
+),
+pending_{name} AS (
+  SELECT [{keys}] AS key, max(SYS_CHANGE_VERSION) AS h, arg_max(SYS_CHANGE_OPERATION, SYS_CHANGE_VERSION) AS op
+  FROM {log} GROUP BY {keys}
+  HAVING max(SYS_CHANGE_VERSION) > (SELECT c FROM cfg_{name}) AND max(SYS_CHANGE_VERSION) <= (SELECT e FROM shared)
+),
+cum_{name} AS (SELECT h, sum(k) OVER (ORDER BY h) AS s FROM (SELECT h, count(*) AS k FROM pending_{name} GROUP BY h)),
+cuts_{name}(be, sbe) AS (
+  SELECT (SELECT c FROM cfg_{name}), 0::HUGEINT
+  UNION ALL
+  SELECT nxt.be, (SELECT s FROM cum_{name} WHERE cum_{name}.h = nxt.be)
+  FROM (
+    SELECT (SELECT CASE WHEN (SELECT n FROM cfg_{name}) <= 0 THEN max(h)
+                        ELSE coalesce(min(h) FILTER (WHERE s >= cuts_{name}.sbe + (SELECT n FROM cfg_{name})), max(h)) END
+            FROM cum_{name}) AS be
+    FROM cuts_{name} WHERE cuts_{name}.be < (SELECT max(h) FROM cum_{name})
+  ) nxt
+)"""
+
+DRAIN_ALL_TRACKED_TABLES_SQL = f"""
+WITH RECURSIVE shared AS (
+  SELECT max(v) AS e FROM (
+    SELECT SYS_CHANGE_VERSION AS v FROM account_changes UNION ALL SELECT SYS_CHANGE_VERSION FROM posting_changes)
+),
+{_SHARED_END_BATCHES.format(name="acc", table="accounts", log="account_changes", keys="account_id")},
+{_SHARED_END_BATCHES.format(name="pst", table="postings", log="posting_changes", keys="journal_id, line_no")}
+SELECT 'accounts' AS table_name, (SELECT min(be) FROM cuts_acc WHERE be >= p.h) AS batch_end,
+       p.h AS SYS_CHANGE_VERSION, p.op AS SYS_CHANGE_OPERATION, p.key
+FROM pending_acc p
+UNION ALL
+SELECT 'postings', (SELECT min(be) FROM cuts_pst WHERE be >= p.h), p.h, p.op, p.key
+FROM pending_pst p
+"""
+
+RESUME_CHANGES_SQL = f"""
+WITH RECURSIVE commits AS (
+  SELECT DISTINCT consumer, coalesce(last_version, 0) AS lv, committed_at FROM feed_cursors WHERE table_name = 'accounts'
+),
+cfg AS (
+  SELECT coalesce(
+           (SELECT min_valid_version FROM tracked_tables WHERE table_name = 'accounts'),
+           (SELECT min(SYS_CHANGE_VERSION) - 1 FROM account_changes)) AS f,
+         coalesce((SELECT max_changes FROM tracked_tables WHERE table_name = 'accounts'), 1000) AS n
+),
+cons AS (
+  SELECT consumer, lv AS cursor FROM (
+    SELECT *, row_number() OVER (PARTITION BY consumer ORDER BY committed_at DESC, lv DESC) AS rn FROM commits)
+  WHERE rn = 1 AND lv >= (SELECT f FROM cfg)
+),
+latest AS (
+  SELECT account_id, max(SYS_CHANGE_VERSION) AS h, arg_max(SYS_CHANGE_OPERATION, SYS_CHANGE_VERSION) AS op
+  FROM account_changes GROUP BY account_id
+),
+hist AS (SELECT h, count(*) AS k FROM latest GROUP BY h),
+cum AS (
+  SELECT c.consumer, h.h, sum(h.k) OVER (PARTITION BY c.consumer ORDER BY h.h) AS s
+  FROM cons c JOIN hist h ON h.h > c.cursor
+),
+cuts(consumer, be, sbe) AS (
+  SELECT consumer, cursor, 0::HUGEINT FROM cons
+  UNION ALL
+  SELECT x.consumer, x.be, (SELECT s FROM cum WHERE cum.consumer = x.consumer AND cum.h = x.be)
+  FROM (
+    SELECT cuts.consumer,
+           (SELECT CASE WHEN (SELECT n FROM cfg) <= 0 THEN max(cum.h)
+                        ELSE coalesce(min(cum.h) FILTER (WHERE cum.s >= cuts.sbe + (SELECT n FROM cfg)), max(cum.h)) END
+            FROM cum WHERE cum.consumer = cuts.consumer) AS be
+    FROM cuts WHERE cuts.be < (SELECT max(h) FROM cum WHERE cum.consumer = cuts.consumer)
+  ) x
+)
+SELECT c.consumer, (SELECT min(be) FROM cuts WHERE cuts.consumer = c.consumer AND cuts.be >= l.h) AS batch_end,
+       l.h AS SYS_CHANGE_VERSION, l.op AS SYS_CHANGE_OPERATION, l.account_id, {_ACCOUNT_VALUES}
+FROM cons c JOIN latest l ON l.h > c.cursor
+LEFT JOIN accounts a ON a.account_id = l.account_id
+"""

@@ -141,3 +141,181 @@ def commit_consumer_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     store = cur.CursorStore(spark, fresh_dir(spark, "cursors"))
     return store.commit(commits)
+
+
+# Reference SQL for the jobs above, over the standard tables registered as
+# views under their own names. Each states the job's result without Spark.
+
+_KNOWN_COLUMNS = ", ".join(f"('{t}', '{c}')" for t in TRACKED for c in SCHEMAS[t].fieldNames())
+
+VALIDATE_KEY_COLUMNS_SQL = f"""
+WITH cols(table_name, column_name) AS (VALUES {_KNOWN_COLUMNS}),
+elems AS (
+  SELECT t.table_name, r.i::INTEGER AS position, t.key_columns[r.i] AS declared
+  FROM tracked_tables t, range(1, len(t.key_columns) + 1) r(i)
+  UNION ALL
+  SELECT table_name, 0 AS position, NULL AS declared FROM tracked_tables WHERE len(key_columns) = 0
+),
+matched AS (
+  SELECT e.*,
+         trim(coalesce(e.declared, '')) = '' AS blank,
+         e.table_name IN (SELECT table_name FROM cols) AS known,
+         (SELECT min(c.column_name) FROM cols c
+           WHERE c.table_name = e.table_name AND lower(c.column_name) = lower(trim(e.declared))) AS col
+  FROM elems e
+),
+usable AS (
+  SELECT *, CASE WHEN position > 0 AND NOT blank AND known THEN col END AS resolved FROM matched
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name, resolved ORDER BY position) AS nth FROM usable
+)
+SELECT table_name, position, declared, resolved,
+       CASE WHEN position = 0 THEN 'no_key'
+            WHEN blank THEN 'empty_name'
+            WHEN NOT known THEN 'missing_table'
+            WHEN resolved IS NULL THEN 'missing_column'
+            WHEN nth > 1 THEN 'duplicate'
+            ELSE 'ok' END AS status
+FROM ranked
+"""
+
+DUPLICATE_LOG_ENTRIES_SQL = """
+SELECT 'accounts' AS table_name, SYS_CHANGE_VERSION, [account_id] AS key, count(*)::BIGINT AS copies,
+       count(DISTINCT SYS_CHANGE_OPERATION) > 1 OR count(DISTINCT landed_at) > 1 AS conflicting
+FROM account_changes GROUP BY SYS_CHANGE_VERSION, account_id HAVING count(*) > 1
+UNION ALL
+SELECT 'postings', SYS_CHANGE_VERSION, [journal_id, line_no], count(*)::BIGINT,
+       count(DISTINCT SYS_CHANGE_OPERATION) > 1 OR count(DISTINCT landed_at) > 1
+FROM posting_changes GROUP BY SYS_CHANGE_VERSION, journal_id, line_no HAVING count(*) > 1
+"""
+
+_LATE = """
+{name}_entries AS (SELECT DISTINCT * FROM {log}),
+{name}_after AS (
+  SELECT v, min(m) OVER (ORDER BY v DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS overtaken
+  FROM (SELECT SYS_CHANGE_VERSION AS v, min(landed_at) AS m FROM {name}_entries GROUP BY SYS_CHANGE_VERSION)
+),
+{name}_late AS (
+  SELECT e.*, a.overtaken AS overtaken_at FROM {name}_entries e JOIN {name}_after a ON a.v = e.SYS_CHANGE_VERSION
+  WHERE a.overtaken < e.landed_at
+)"""
+
+LATE_LANDED_CHANGES_SQL = f"""
+WITH {_LATE.format(name="acc", log="account_changes")},
+{_LATE.format(name="pst", log="posting_changes")}
+SELECT 'accounts' AS table_name, SYS_CHANGE_VERSION, SYS_CHANGE_OPERATION, [account_id] AS key, landed_at, overtaken_at
+FROM acc_late
+UNION ALL
+SELECT 'postings', SYS_CHANGE_VERSION, SYS_CHANGE_OPERATION, [journal_id, line_no], landed_at, overtaken_at
+FROM pst_late
+"""
+
+_HEALTH = """
+SELECT '{table}' AS table_name,
+       (SELECT count(*) FROM {log})::BIGINT AS rows,
+       (SELECT count(*) FROM {name}_entries)::BIGINT AS entries,
+       ((SELECT count(*) FROM {log}) - (SELECT count(*) FROM {name}_entries))::BIGINT AS repeated,
+       (SELECT count(*) FROM (SELECT 1 FROM {name}_entries GROUP BY SYS_CHANGE_VERSION, {keys} HAVING count(*) > 1))::BIGINT
+         AS conflicting_keys,
+       (SELECT count(*) FROM {name}_late)::BIGINT AS late,
+       coalesce((SELECT count(*) FROM {name}_entries
+                 WHERE SYS_CHANGE_VERSION <= (SELECT f FROM floors WHERE table_name = '{table}')), 0)::BIGINT AS below_floor,
+       (SELECT max(SYS_CHANGE_VERSION) FROM {log}) AS max_version,
+       (SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {log}))::BIGINT AS keys"""
+
+LOG_HEALTH_REPORT_SQL = f"""
+WITH {_LATE.format(name="acc", log="account_changes")},
+{_LATE.format(name="pst", log="posting_changes")},
+floors AS (
+  SELECT t.table_name,
+         coalesce(t.min_valid_version,
+                  CASE t.table_name
+                    WHEN 'accounts' THEN (SELECT min(SYS_CHANGE_VERSION) - 1 FROM account_changes)
+                    WHEN 'postings' THEN (SELECT min(SYS_CHANGE_VERSION) - 1 FROM posting_changes) END) AS f
+  FROM tracked_tables t
+)
+{_HEALTH.format(table="accounts", log="account_changes", name="acc", keys="account_id")}
+UNION ALL
+{_HEALTH.format(table="postings", log="posting_changes", name="pst", keys="journal_id, line_no")}
+"""
+
+INCONSISTENT_CHANGE_ROWS_SQL = """
+WITH n AS (
+  SELECT account_id, max(SYS_CHANGE_VERSION) AS v,
+         CASE WHEN arg_max(SYS_CHANGE_OPERATION, SYS_CHANGE_VERSION) = 'D' THEN 'D'
+              WHEN arg_min(SYS_CHANGE_OPERATION, SYS_CHANGE_VERSION) = 'I' THEN 'I' ELSE 'U' END AS op
+  FROM account_changes WHERE SYS_CHANGE_VERSION > 0 GROUP BY account_id
+),
+flagged AS (
+  SELECT n.*, n.account_id IN (SELECT account_id FROM accounts) AS present FROM n
+)
+SELECT v AS SYS_CHANGE_VERSION, op AS SYS_CHANGE_OPERATION, account_id,
+       CASE WHEN op = 'D' THEN 'deleted_but_present' ELSE 'live_but_absent' END AS problem
+FROM flagged WHERE (op = 'D' AND present) OR (op <> 'D' AND NOT present)
+"""
+
+_CURSORS = """
+commits AS (
+  SELECT DISTINCT consumer, table_name, coalesce(last_version, 0) AS lv, committed_at FROM feed_cursors
+),
+latest_cursor AS (
+  SELECT consumer, table_name, lv AS cursor FROM (
+    SELECT *, row_number() OVER (PARTITION BY consumer, table_name ORDER BY committed_at DESC, lv DESC) AS rn
+    FROM commits) WHERE rn = 1
+),
+floors AS (
+  SELECT t.table_name,
+         coalesce(t.min_valid_version,
+                  CASE t.table_name
+                    WHEN 'accounts' THEN (SELECT min(SYS_CHANGE_VERSION) - 1 FROM account_changes)
+                    WHEN 'postings' THEN (SELECT min(SYS_CHANGE_VERSION) - 1 FROM posting_changes) END) AS f,
+         coalesce(t.max_changes, 1000) AS n
+  FROM tracked_tables t
+)"""
+
+STALE_CURSOR_CHECK_SQL = f"""
+WITH {_CURSORS}
+SELECT c.consumer, c.table_name, c.cursor, f.f AS min_valid_version, c.cursor < f.f AS stale
+FROM latest_cursor c LEFT JOIN floors f ON f.table_name = c.table_name
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH RECURSIVE {_CURSORS},
+cons AS (SELECT * FROM latest_cursor WHERE table_name IN ('accounts', 'postings')),
+latest AS (
+  SELECT 'accounts' AS t, max(SYS_CHANGE_VERSION) AS h FROM account_changes GROUP BY account_id
+  UNION ALL
+  SELECT 'postings', max(SYS_CHANGE_VERSION) FROM posting_changes GROUP BY journal_id, line_no
+),
+hist AS (SELECT t, h, count(*) AS k FROM latest GROUP BY t, h),
+cum AS (
+  SELECT c.consumer, c.table_name, h.h, h.k, sum(h.k) OVER (PARTITION BY c.consumer, c.table_name ORDER BY h.h) AS s
+  FROM cons c JOIN hist h ON h.t = c.table_name AND h.h > c.cursor
+),
+cuts(consumer, table_name, be, sbe, nb) AS (
+  SELECT consumer, table_name, cursor, 0::HUGEINT, 0 FROM cons
+  UNION ALL
+  SELECT x.consumer, x.table_name, x.be,
+         (SELECT s FROM cum WHERE cum.consumer = x.consumer AND cum.table_name = x.table_name AND cum.h = x.be), x.nb
+  FROM (
+    SELECT cuts.consumer, cuts.table_name, cuts.nb + 1 AS nb,
+           (SELECT CASE WHEN f.n <= 0 THEN max(cum.h)
+                        ELSE coalesce(min(cum.h) FILTER (WHERE cum.s >= cuts.sbe + f.n), max(cum.h)) END
+            FROM cum, floors f
+            WHERE cum.consumer = cuts.consumer AND cum.table_name = cuts.table_name AND f.table_name = cuts.table_name
+            GROUP BY f.n) AS be
+    FROM cuts
+    WHERE cuts.be < (SELECT max(h) FROM cum WHERE cum.consumer = cuts.consumer AND cum.table_name = cuts.table_name)
+  ) x
+)
+SELECT c.consumer, c.table_name, c.cursor,
+       (SELECT max(h) FROM hist WHERE hist.t = c.table_name) AS current_version,
+       coalesce((SELECT sum(k) FROM cum WHERE cum.consumer = c.consumer AND cum.table_name = c.table_name), 0)::BIGINT
+         AS pending_keys,
+       (SELECT count(*) FROM cum WHERE cum.consumer = c.consumer AND cum.table_name = c.table_name)::BIGINT
+         AS pending_versions,
+       (SELECT max(nb) FROM cuts WHERE cuts.consumer = c.consumer AND cuts.table_name = c.table_name)::BIGINT
+         AS pending_batches
+FROM cons c
+"""
