@@ -19,41 +19,61 @@ from pyspark.sql import types as T
 from tidemark.columns import OP, VERSION
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
+_LONG, _INT, _STR, _BOOL = T.LongType(), T.IntegerType(), T.StringType(), T.BooleanType()
+_TS, _DATE, _BIN = T.TimestampType(), T.DateType(), T.BinaryType()
+
 # Declared schemas of the tables a feed reads, column for column.
 SCHEMAS: dict[str, T.StructType] = {
-    "account_changes": _schema(
-        f"{VERSION} BIGINT, {OP} STRING, account_id BIGINT, landed_at TIMESTAMP"
-    ),
+    "account_changes": _schema((VERSION, _LONG), (OP, _STR), ("account_id", _LONG), ("landed_at", _TS)),
     "accounts": _schema(
-        "account_id BIGINT, owner_name STRING, email STRING, balance DECIMAL(12,2), "
-        "currency STRING, status STRING, opened_on DATE, updated_at TIMESTAMP, "
-        "tags ARRAY<STRING>, notes STRING, row_version BINARY"
+        ("account_id", _LONG),
+        ("owner_name", _STR),
+        ("email", _STR),
+        ("balance", T.DecimalType(12, 2)),
+        ("currency", _STR),
+        ("status", _STR),
+        ("opened_on", _DATE),
+        ("updated_at", _TS),
+        ("tags", T.ArrayType(_STR)),
+        ("notes", _STR),
+        ("row_version", _BIN),
     ),
     "posting_changes": _schema(
-        f"{VERSION} BIGINT, {OP} STRING, journal_id BIGINT, line_no BIGINT, landed_at TIMESTAMP"
+        (VERSION, _LONG), (OP, _STR), ("journal_id", _LONG), ("line_no", _LONG), ("landed_at", _TS)
     ),
     "postings": _schema(
-        "journal_id BIGINT, line_no BIGINT, account_id BIGINT, amount DECIMAL(18,4), "
-        "side STRING, memo STRING, posted_at TIMESTAMP, value_date DATE, cost_center STRING"
+        ("journal_id", _LONG),
+        ("line_no", _LONG),
+        ("account_id", _LONG),
+        ("amount", T.DecimalType(18, 4)),
+        ("side", _STR),
+        ("memo", _STR),
+        ("posted_at", _TS),
+        ("value_date", _DATE),
+        ("cost_center", _STR),
     ),
     "account_change_dump": _schema(
-        f"{VERSION} STRING, {OP} STRING, account_id STRING, is_active STRING, tier STRING, "
-        "branch_no STRING, txn_count STRING, rate STRING, weight STRING, balance STRING, "
-        "opened_on STRING, updated_at STRING, cutoff_time STRING, row_version BINARY, "
-        "row_id STRING, payload BINARY, reminder_times ARRAY<STRING>, limits ARRAY<STRING>, "
-        "labels ARRAY<STRING>"
+        *[(c, _STR) for c in (VERSION, OP, "account_id", "is_active", "tier", "branch_no", "txn_count")],
+        *[(c, _STR) for c in ("rate", "weight", "balance", "opened_on", "updated_at", "cutoff_time")],
+        ("row_version", _BIN),
+        ("row_id", _STR),
+        ("payload", _BIN),
+        ("reminder_times", T.ArrayType(_STR)),
+        ("limits", T.ArrayType(_STR)),
+        ("labels", T.ArrayType(_STR)),
     ),
     "tracked_tables": _schema(
-        "table_name STRING, key_columns ARRAY<STRING>, max_changes INT, "
-        "min_valid_version BIGINT, enabled BOOLEAN"
-    ),
-    "feed_cursors": _schema(
-        "consumer STRING, table_name STRING, last_version BIGINT, committed_at TIMESTAMP"
+        ("table_name", _STR),
+        ("key_columns", T.ArrayType(_STR)),
+        ("max_changes", _INT),
+        ("min_valid_version", _LONG),
+        ("enabled", _BOOL),
     ),
+    "feed_cursors": _schema(("consumer", _STR), ("table_name", _STR), ("last_version", _LONG), ("committed_at", _TS)),
 }
 
 
