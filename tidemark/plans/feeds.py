@@ -25,7 +25,7 @@ from tidemark.operators.settings import FeedSettings, feed_settings
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import SCHEMAS, TRACKED, read_table, table_path
 from tidemark.streaming.feed import deliver_batches, parquet_batch_sink, read_change_stream, read_parquet_sink
-from tidemark.streaming.landing import drain, read_landed, read_manifest
+from tidemark.streaming.landing import MANIFEST_COLUMNS, drain, read_landed, read_manifest
 from tidemark.streaming.source import FeedSource
 from tidemark.streaming.watch import watch_changes
 
@@ -72,7 +72,7 @@ def drain_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The manifest a full drain of account changes writes beside its batches."""
     _, feed_dir = _landed_feed(spark, tables_dir, "accounts")
-    return read_manifest(spark, feed_dir)
+    return read_manifest(spark, feed_dir).select(*MANIFEST_COLUMNS)
 
 
 def _streamed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
