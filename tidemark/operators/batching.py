@@ -322,13 +322,16 @@ def plan_batches(
         return _single_batch(spark, hist, starts)
     cap = int(max_changes)
 
+    # The histogram is one row per pending version, far smaller than the log
+    # it aggregates, and every pass below reads it: keep it rather than
+    # recompute the aggregation behind it. Lost partitions are recomputed
+    # from lineage, and block ids come from fixed bounds, so a recomputation
+    # agrees with what was already read.
+    hist = hist.persist()
     blocked, versions = _blocks(spark, hist, block_rows)
     if versions == 0:
         empty = spark.createDataFrame([], LABEL_SCHEMA)
         return BatchPlan(empty, {s: StartPlan(s, 0, 0, s, s) for s in starts})
-    # The blocked histogram is read by four passes; keep it rather than
-    # recompute the aggregation behind it. Lost blocks are recomputed from
-    # lineage, and block ids come from fixed bounds, so a recomputation agrees.
     return _plan(spark, blocked.persist(), starts, cap)
 
 
