@@ -129,6 +129,40 @@ def change_counts_by_operation(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def journal_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per posting journal changed after the retention floor: its lines by net operation, and whether it was voided.
+
+    A journal is voided when every changed line's net change is a delete and
+    no live line of it is left, the way a whole journal is withdrawn in one
+    transaction. Three aggregations on the journal, each combined on the map
+    side, joined on the journal.
+    """
+    t = tracked(spark, tables_dir, "postings")
+    s = settings_of(spark, tables_dir, t)
+    floor = s.floor if s.floor is not None else 0
+    lines = net(t.log, t.keys, since=floor)
+
+    def lines_with(op: str):
+        return F.count_if(F.col(OP) == F.lit(op)).cast("long")
+
+    per_journal = lines.groupBy("journal_id").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        lines_with("I").alias("inserted"),
+        lines_with("U").alias("updated"),
+        lines_with("D").alias("deleted"),
+    )
+    span = in_range(t.log, floor, None).groupBy("journal_id").agg(
+        F.min(VERSION).alias("first_version"), F.max(VERSION).alias("last_version")
+    )
+    live = t.table.groupBy("journal_id").agg(F.count(F.lit(1)).alias("_live"))
+    voided = (F.col("deleted") == F.col("lines")) & F.col("_live").isNull()
+    return (
+        per_journal.join(span, on="journal_id", how="inner")
+        .join(live, on="journal_id", how="left")
+        .select("journal_id", "lines", "inserted", "updated", "deleted", "first_version", "last_version", voided.alias("voided"))
+    )
+
+
 # Reference SQL for the jobs above, over the standard tables registered as
 # views under their own names. Each states the job's result without Spark.
 
@@ -284,3 +318,34 @@ SELECT grid.mode, grid.op AS SYS_CHANGE_OPERATION, count(modes.op)::BIGINT AS ch
 FROM grid LEFT JOIN modes ON modes.mode = grid.mode AND modes.op = grid.op
 GROUP BY grid.mode, grid.op
 """
+
+JOURNAL_CHANGE_SUMMARY_SQL = """
+WITH floor AS (
+  SELECT coalesce(
+    (SELECT min_valid_version FROM tracked_tables WHERE table_name = 'postings'),
+    (SELECT min(SYS_CHANGE_VERSION) - 1 FROM posting_changes)) AS s
+),
+entries AS (
+  SELECT * FROM posting_changes WHERE SYS_CHANGE_VERSION > (SELECT s FROM floor)
+),
+lines AS (
+  SELECT journal_id, line_no,
+         CASE WHEN arg_max(SYS_CHANGE_OPERATION, SYS_CHANGE_VERSION) = 'D' THEN 'D'
+              WHEN arg_min(SYS_CHANGE_OPERATION, SYS_CHANGE_VERSION) = 'I' THEN 'I' ELSE 'U' END AS op
+  FROM entries GROUP BY journal_id, line_no
+),
+per_journal AS (
+  SELECT journal_id, count(*)::BIGINT AS lines,
+         count(*) FILTER (WHERE op = 'I')::BIGINT AS inserted,
+         count(*) FILTER (WHERE op = 'U')::BIGINT AS updated,
+         count(*) FILTER (WHERE op = 'D')::BIGINT AS deleted
+  FROM lines GROUP BY journal_id
+),
+span AS (
+  SELECT journal_id, min(SYS_CHANGE_VERSION) AS first_version, max(SYS_CHANGE_VERSION) AS last_version
+  FROM entries GROUP BY journal_id
+)
+SELECT j.journal_id, j.lines, j.inserted, j.updated, j.deleted, s.first_version, s.last_version,
+       j.deleted = j.lines AND j.journal_id NOT IN (SELECT journal_id FROM postings) AS voided
+FROM per_journal j JOIN span s ON s.journal_id = j.journal_id
+"""

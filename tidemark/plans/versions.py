@@ -137,6 +137,20 @@ def approx_version_boundaries(spark: SparkSession, tables_dir: str, parts: int =
     )
 
 
+def cross_table_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions whose transaction touched both tracked tables, with the distinct entries in each log.
+
+    Such a transaction must land on the same side of a cut in every table's
+    feed, which is why several tables are drained up to one shared version.
+    """
+    logs = _logs(spark, tables_dir)
+    per_log = []
+    for name, keys in (("accounts", ["account_id"]), ("postings", ["journal_id", "line_no"])):
+        counts = distinct_entries(logs[name], keys).groupBy(VERSION).agg(F.count(F.lit(1)).cast("long").alias(f"{name[:-1]}_entries"))
+        per_log.append(counts)
+    return per_log[0].join(per_log[1], on=VERSION, how="inner").select(VERSION, "account_entries", "posting_entries")
+
+
 # Reference SQL for the jobs above, over the standard tables registered as
 # views under their own names. Each states the job's result without Spark.
 
@@ -269,3 +283,16 @@ ranked AS (
 )
 SELECT rank, account_id, entries, first_version, last_version FROM ranked WHERE rank <= 20
 """
+
+CROSS_TABLE_VERSIONS_SQL = """
+WITH a AS (
+  SELECT SYS_CHANGE_VERSION, count(*)::BIGINT AS account_entries
+  FROM (SELECT DISTINCT SYS_CHANGE_VERSION, account_id FROM account_changes) GROUP BY SYS_CHANGE_VERSION
+),
+p AS (
+  SELECT SYS_CHANGE_VERSION, count(*)::BIGINT AS posting_entries
+  FROM (SELECT DISTINCT SYS_CHANGE_VERSION, journal_id, line_no FROM posting_changes) GROUP BY SYS_CHANGE_VERSION
+)
+SELECT a.SYS_CHANGE_VERSION, a.account_entries, p.posting_entries
+FROM a JOIN p ON p.SYS_CHANGE_VERSION = a.SYS_CHANGE_VERSION
+"""
