@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.columns import VERSION
-from tidemark.session import fresh_dir
+from tidemark.session import fresh_dir, shared_dir
 
 
 def in_version_order(rows: DataFrame, keys: Sequence[str], seq: str = "seq", partitions: int | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def in_version_order(rows: DataFrame, keys: Sequence[str], seq: str = "seq", par
     spark = rows.sparkSession
     order = [VERSION, *keys]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fresh_dir(spark, "seq")  # makes sure a checkpoint folder is set
+    shared_dir(spark)
     ranged = rows.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = sorted((int(r["_part"]), int(r["c"])) for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("c")).collect())
     offsets: dict[int, int] = {}

@@ -120,14 +120,21 @@ class FeedSettings:
 def feed_settings(tracked: DataFrame, table: str, columns: Sequence[str], log: DataFrame) -> FeedSettings:
     """The settings of one tracked table, with its key resolved against ``columns``.
 
-    Raises if the table has no settings row or its key does not resolve, so a
-    feed never starts on a bad declaration.
+    Reads the table's single settings row; the log is scanned for its lowest
+    version only when the row stores no retention floor. Raises if the table
+    has no settings row or its key does not resolve, so a feed never starts on
+    a bad declaration.
     """
-    rows = effective_settings(tracked.where(F.col("table_name") == F.lit(table)), {table: log}).collect()
-    raw = tracked.where(F.col("table_name") == F.lit(table)).select("key_columns").collect()
+    rows = tracked.where(F.col("table_name") == F.lit(table)).collect()
     if not rows:
         raise ValueError(f"no tracking settings for table {table!r}")
+    if len(rows) > 1:
+        raise ValueError(f"table {table!r} has {len(rows)} settings rows")
     r = rows[0]
-    keys = resolve_keys(raw[0]["key_columns"], columns, table)
+    keys = resolve_keys(r["key_columns"], columns, table)
+    cap = DEFAULT_MAX_CHANGES if r["max_changes"] is None else int(r["max_changes"])
     floor = r["min_valid_version"]
-    return FeedSettings(table, keys, int(r["max_changes"]), None if floor is None else int(floor), bool(r["enabled"]))
+    if floor is None:
+        lowest = log.agg(F.min(VERSION)).collect()[0][0]
+        floor = None if lowest is None else int(lowest) - 1
+    return FeedSettings(table, keys, cap, None if floor is None else int(floor), bool(r["enabled"]))
