@@ -42,6 +42,32 @@ def duplicate_entries(log: DataFrame, keys: Sequence[str] | str) -> DataFrame:
     )
 
 
+def entry_groups(log: DataFrame, keys: Sequence[str] | str) -> DataFrame:
+    """One row per (version, key): how many rows it has and its distinct (operation, landing) variants.
+
+    Exact copies collapse into one variant, so the set stays as small as the
+    number of ways the copies differ even when one entry is stored very many
+    times; the aggregation combines on the map side.
+    """
+    keys = keys_list(keys)
+    variant = F.struct(F.col(OP).alias("op"), F.col(LANDED).alias("landed"))
+    return log.groupBy(VERSION, *keys).agg(
+        F.count(F.lit(1)).cast("long").alias("_rows"), F.collect_set(variant).alias("_variants")
+    )
+
+
+def overtaken_at(log: DataFrame) -> DataFrame:
+    """``(version, overtaken_at)``: the earliest landing among entries of strictly higher versions."""
+    per_version = log.groupBy(VERSION).agg(F.min(LANDED).alias("_first_landed"))
+    return min_after(per_version, "_first_landed", "overtaken_at").select(VERSION, "overtaken_at")
+
+
+def _with_late(groups: DataFrame, log: DataFrame) -> DataFrame:
+    after = overtaken_at(log)
+    late = F.filter(F.col("_variants"), lambda v: v["landed"] > F.col("overtaken_at"))
+    return groups.join(after, on=VERSION, how="left").withColumn("_late", late)
+
+
 def late_entries(log: DataFrame, keys: Sequence[str] | str) -> DataFrame:
     """Distinct entries that landed after some entry of a higher version.
 
@@ -49,14 +75,12 @@ def late_entries(log: DataFrame, keys: Sequence[str] | str) -> DataFrame:
     a suffix minimum over version order, computed per version range (see
     :mod:`tidemark.operators.scan`). An entry is late when that minimum is
     strictly earlier than its own landing time; ``overtaken_at`` is that
-    minimum.
+    minimum. Repeats need no distinct for the minimum, only for the output.
     """
     keys = keys_list(keys)
     entries = log.select(VERSION, OP, *keys, LANDED).distinct()
-    per_version = entries.groupBy(VERSION).agg(F.min(LANDED).alias("_first_landed"))
-    after = min_after(per_version, "_first_landed", "overtaken_at").select(VERSION, "overtaken_at")
     return (
-        entries.join(after, on=VERSION, how="inner")
+        entries.join(overtaken_at(log), on=VERSION, how="inner")
         .where(F.col("overtaken_at") < F.col(LANDED))
         .select(VERSION, OP, *keys, LANDED, "overtaken_at")
     )
@@ -68,44 +92,37 @@ def log_health(log: DataFrame, keys: Sequence[str] | str, floor: int | None) ->
     rows, entries (distinct rows), repeated, conflicting_keys (version and
     key groups holding more than one distinct row), late, below_floor
     (distinct entries at or below ``floor``; 0 without a floor), max_version
-    and keys (distinct keys).
+    and keys (distinct keys). All but the key count come from one
+    aggregation per (version, key) joined with the per-version overtaking
+    time.
     """
     keys = keys_list(keys)
-    cols = log.columns
-    distinct_rows = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    floor_hit = F.lit(0) if floor is None else F.count_if(F.col(VERSION) <= F.lit(floor))
-    base = distinct_rows.agg(
-        F.sum("_copies").cast("long").alias("rows"),
-        F.count(F.lit(1)).cast("long").alias("entries"),
-        floor_hit.cast("long").alias("below_floor"),
+    groups = entry_groups(log, keys)
+    flagged = _with_late(groups, log)
+    distinct = F.size("_variants")
+    below = F.lit(0) if floor is None else F.sum(F.when(F.col(VERSION) <= F.lit(floor), distinct).otherwise(F.lit(0)))
+    base = flagged.agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        F.sum(distinct).cast("long").alias("entries"),
+        F.count_if(distinct > 1).cast("long").alias("conflicting_keys"),
+        F.sum(F.size("_late")).cast("long").alias("late"),
+        below.cast("long").alias("below_floor"),
         F.max(VERSION).alias("max_version"),
     )
-    conflicting = (
-        distinct_rows.groupBy(VERSION, *keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.count_if(F.col("_n") > 1).cast("long").alias("conflicting_keys"))
-    )
-    n_keys = distinct_rows.select(*keys).distinct().agg(F.count(F.lit(1)).cast("long").alias("keys"))
-    late = late_entries(log, keys).agg(F.count(F.lit(1)).cast("long").alias("late"))
-    # Each part is one row holding some of the measures; stacking them and
-    # taking the maximum per measure assembles the single report row.
-    parts = [base, conflicting, late, n_keys]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p, allowMissingColumns=True)
-    measures = ["rows", "entries", "below_floor", "max_version", "conflicting_keys", "late", "keys"]
-    return (
-        stacked.agg(*[F.max(m).alias(m) for m in measures])
-        .select(
-            "rows",
-            "entries",
-            (F.col("rows") - F.col("entries")).alias("repeated"),
-            "conflicting_keys",
-            "late",
-            "below_floor",
-            "max_version",
-            "keys",
-        )
+    n_keys = groups.select(*keys).distinct().agg(F.count(F.lit(1)).cast("long").alias("keys"))
+    # Two one-row parts; stacking them and taking the maximum per measure
+    # assembles the single report row.
+    stacked = base.unionByName(n_keys, allowMissingColumns=True)
+    measures = ["rows", "entries", "conflicting_keys", "late", "below_floor", "max_version", "keys"]
+    return stacked.agg(*[F.max(m).alias(m) for m in measures]).select(
+        "rows",
+        "entries",
+        (F.col("rows") - F.col("entries")).alias("repeated"),
+        "conflicting_keys",
+        "late",
+        "below_floor",
+        "max_version",
+        "keys",
     )
 
 

@@ -46,7 +46,8 @@ def min_after(per_version: DataFrame, value: str, out: str, col: str = VERSION)
     ``per_version`` must hold one row per distinct ``col``. Rows with the
     highest ``col`` get NULL.
     """
-    ranged, _ = version_ranges(per_version.select(col, value), col)
+    per_version = per_version.select(col, value).persist()
+    ranged, _ = version_ranges(per_version, col)
     ranged = ranged.persist()
     mins = {
         int(r["_range"]): r["m"]
