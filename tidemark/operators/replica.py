@@ -95,9 +95,15 @@ class ReplicaTable:
         return max(values) if values else None
 
     def apply(self, changes: DataFrame, batch_end: int) -> None:
-        """Commit one batch of change rows as a delta; a replayed batch replaces its delta."""
+        """Commit one batch of change rows as a delta; a batch already committed is skipped."""
+        folder = os.path.join(self._deltas, f"applied_end={batch_end}")
+        try:
+            self.spark.read.text(os.path.join(folder, "_SUCCESS"))
+            return
+        except AnalysisException:
+            pass
         delta = changes.select(F.col(VERSION).alias("_version"), F.col(OP).alias("_op"), *self.columns)
-        delta.write.mode("overwrite").parquet(os.path.join(self._deltas, f"applied_end={batch_end}"))
+        delta.write.mode("append").parquet(folder)
 
     def read(self) -> DataFrame:
         """The replica now: base rows without a delta, plus each key's newest delta if not a delete."""
