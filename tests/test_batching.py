@@ -62,6 +62,8 @@ def test_many_blocks_and_starts(spark):
     starts = [0, versions[0], versions[300], versions[-1], versions[-1] + 5]
     for cap in (1, 7, 100, 5000):
         check(spark, hist, starts, cap, block_rows=37)
+    # More blocks than the quantile grid serves.
+    check(spark, hist, starts, 7, block_rows=2)
 
 
 @settings(max_examples=15, deadline=None)

@@ -127,17 +127,28 @@ def _bucketed(hist: DataFrame, bounds: list[float]) -> DataFrame:
     return out.select(_H, _N, F.col("_bd").cast("int").alias(_BLOCK))
 
 
+# Quantiles of the version column taken with the count in one aggregation;
+# block bounds are picked from this grid.
+QUANTILE_GRID = 1024
+
+
 def _blocks(spark: SparkSession, hist: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    versions = hist.count()
+    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
+    row = hist.agg(
+        F.count(F.lit(1)).alias("versions"), F.percentile_approx(_H, grid, 10 * QUANTILE_GRID).alias("grid")
+    ).collect()[0]
+    versions = int(row["versions"])
     if versions == 0:
         return hist.withColumn(_BLOCK, F.lit(0)), 0
     want = max(1, math.ceil(versions / block_rows))
     if versions >= MIN_SPLIT_ROWS:
         want = max(want, min(spark.sparkContext.defaultParallelism, math.ceil(versions / MIN_SPLIT_ROWS)))
     bounds: list[float] = []
-    if want > 1:
-        probs = [i / want for i in range(1, want)]
-        qs = hist.approxQuantile(_H, probs, 1.0 / (8 * want))
+    if 1 < want <= QUANTILE_GRID // 4:
+        qs = row["grid"]
+        bounds = sorted({float(qs[round(i * QUANTILE_GRID / want) - 1]) for i in range(1, want)})
+    elif want > 1:
+        qs = hist.approxQuantile(_H, [i / want for i in range(1, want)], 1.0 / (8 * want))
         bounds = sorted(set(float(q) for q in qs))
     blocked = _bucketed(hist, bounds)
     n_blocks = len(bounds) + 1
