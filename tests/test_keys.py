@@ -41,3 +41,16 @@ def test_validate_keys_job_matches_rules(spark):
         ("postings2", 1, "  ", None, "empty_name"),
         ("postings2", 2, None, None, "empty_name"),
     ]
+
+
+def test_cursor_store_upserts_across_processes(spark, scratch):
+    import datetime as dt
+
+    from tidemark.operators.cursors import CursorStore
+
+    schema = "consumer string, table_name string, last_version bigint, status string, committed_at timestamp"
+    t = dt.datetime(2026, 1, 1)
+    CursorStore(spark, scratch).commit(spark.createDataFrame([("a", "accounts", 5, "advanced", t), ("b", "accounts", 0, "idle", t)], schema))
+    later = CursorStore(spark, scratch).commit(spark.createDataFrame([("a", "accounts", 9, "advanced", t)], schema))
+    assert sorted((r["consumer"], r["last_version"]) for r in later.collect()) == [("a", 9), ("b", 0)]
+    assert spark.read.parquet(f"{scratch}/history").count() == 3

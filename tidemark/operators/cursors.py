@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,13 +48,13 @@ class CursorStore:
     ``history/`` is the append-only commit log. ``latest/<n>/`` are
     successive snapshots holding one row per consumer and table; a commit
     upserts the new cursors into the newest snapshot and writes the result
-    as the next one, so a reader never sees a half-written table.
+    as the next one, then records ``n`` in ``generations/``, so a reader never
+    sees a half-written table and a later process finds the newest snapshot.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._generation = 0
 
     @property
     def history_path(self) -> str:
@@ -62,22 +63,31 @@ class CursorStore:
     def _snapshot(self, n: int) -> str:
         return os.path.join(self.path, "latest", f"{n:012d}")
 
+    def _generation(self) -> int:
+        try:
+            g = self.spark.read.schema("generation long").parquet(os.path.join(self.path, "generations"))
+        except AnalysisException:
+            return 0
+        v = g.agg(F.max("generation")).collect()[0][0]
+        return 0 if v is None else int(v)
+
     def latest(self) -> DataFrame | None:
-        if self._generation == 0:
-            return None
-        return self.spark.read.parquet(self._snapshot(self._generation))
+        n = self._generation()
+        return None if n == 0 else self.spark.read.parquet(self._snapshot(n))
 
     def commit(self, commits: DataFrame) -> DataFrame:
         """Append ``commits`` to the history and upsert them into the latest snapshot."""
         cols = ["consumer", "table_name", "last_version", "status", "committed_at"]
         commits = commits.select(*cols)
         commits.write.mode("append").parquet(self.history_path)
-        current = self.latest()
+        n = self._generation()
+        current = None if n == 0 else self.spark.read.parquet(self._snapshot(n))
         merged = commits if current is None else current.join(commits.select(*CURSOR_KEY), CURSOR_KEY, "left_anti").unionByName(commits)
-        nxt = self._generation + 1
-        merged.write.mode("errorifexists").parquet(self._snapshot(nxt))
-        self._generation = nxt
-        return self.spark.read.parquet(self._snapshot(nxt))
+        merged.write.mode("errorifexists").parquet(self._snapshot(n + 1))
+        self.spark.createDataFrame([(n + 1,)], "generation long").coalesce(1).write.mode("append").parquet(
+            os.path.join(self.path, "generations")
+        )
+        return self.spark.read.parquet(self._snapshot(n + 1))
 
 
 def commit_time() -> datetime:

@@ -10,6 +10,7 @@ whole versions no matter how the log's files were split.
 from __future__ import annotations
 
 import os
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -19,6 +20,9 @@ from tidemark.columns import DEFAULT_MAX_CHANGES
 from tidemark.streaming.landing import DrainResult, drain
 from tidemark.streaming.source import FeedSource
 
+# How many recent drain results a watcher keeps for its caller.
+KEEP_RESULTS = 1000
+
 
 def watch_changes(
     spark: SparkSession,
@@ -33,14 +37,14 @@ def watch_changes(
     floor: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
-) -> tuple[StreamingQuery, list[DrainResult]]:
+) -> tuple[StreamingQuery, deque[DrainResult]]:
     """Start a query that drains ``source`` into ``feed_dir`` whenever new log files appear.
 
     With ``available_now`` the query handles the files present now and stops;
     otherwise it polls every ``interval`` until stopped. Returns the query
-    and the list it appends each drain's result to.
+    and a list holding the results of the most recent drains.
     """
-    results: list[DrainResult] = []
+    results: deque[DrainResult] = deque(maxlen=KEEP_RESULTS)
 
     def on_trigger(_: DataFrame, epoch: int) -> None:
         results.append(drain(source, feed_dir, max_changes=max_changes, start=start, floor=floor))
