@@ -143,6 +143,43 @@ def commit_consumer_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.commit(commits)
 
 
+def reinserted_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts deleted and inserted again, with how often, and whether they are live now.
+
+    In a valid log an insert follows a delete unless it is the key's first
+    entry, so the re-inserts are the inserts minus one when the first entry
+    is an insert. That is one aggregation per key over the distinct entries,
+    combined on the map side, with no per-key window over a key's history.
+    """
+    log = read_table(spark, tables_dir, "account_changes")
+    entries = log.groupBy(VERSION, OP, "account_id").agg(F.lit(1).alias("_one"))
+    inserts = F.count_if(F.col(OP) == F.lit("I"))
+    first_is_insert = F.min_by(OP, F.col(VERSION)) == F.lit("I")
+    per_key = entries.groupBy("account_id").agg(
+        (inserts - F.when(first_is_insert, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("reinserts"),
+        F.max(VERSION).alias("last_version"),
+        (F.max_by(OP, F.col(VERSION)) != F.lit("D")).alias("live"),
+    )
+    return per_key.where(F.col("reinserts") > 0).select("account_id", "reinserts", "last_version", "live")
+
+
+def daily_change_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct log entries landed per UTC day, per tracked table and operation."""
+    parts = []
+    for name, log in _logs(spark, tables_dir).items():
+        keys = list(TRACKED[name].keys)
+        # The day of the instant in UTC, whatever the session's time zone.
+        zone = spark.conf.get("spark.sql.session.timeZone")
+        day = F.to_date(F.to_utc_timestamp(F.col("landed_at"), zone)).alias("landed_on")
+        entries = log.select(VERSION, OP, *keys, "landed_at").distinct()
+        parts.append(
+            entries.groupBy(day, OP)
+            .agg(F.count(F.lit(1)).cast("long").alias("entries"))
+            .select(F.lit(name).alias("table_name"), "landed_on", OP, "entries")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL for the jobs above, over the standard tables registered as
 # views under their own names. Each states the job's result without Spark.
 
@@ -319,3 +356,24 @@ SELECT c.consumer, c.table_name, c.cursor,
          AS pending_batches
 FROM cons c
 """
+
+REINSERTED_KEYS_SQL = """
+WITH e AS (SELECT DISTINCT SYS_CHANGE_VERSION AS v, SYS_CHANGE_OPERATION AS op, account_id FROM account_changes),
+k AS (
+  SELECT account_id,
+         (count(*) FILTER (WHERE op = 'I') - CASE WHEN arg_min(op, v) = 'I' THEN 1 ELSE 0 END)::BIGINT AS reinserts,
+         max(v) AS last_version,
+         arg_max(op, v) <> 'D' AS live
+  FROM e GROUP BY account_id
+)
+SELECT account_id, reinserts, last_version, live FROM k WHERE reinserts > 0
+"""
+
+DAILY_CHANGE_VOLUME_SQL = """
+SELECT 'accounts' AS table_name, CAST(timezone('UTC', landed_at) AS DATE) AS landed_on, SYS_CHANGE_OPERATION,
+       count(*)::BIGINT AS entries
+FROM (SELECT DISTINCT * FROM account_changes) GROUP BY ALL
+UNION ALL
+SELECT 'postings', CAST(timezone('UTC', landed_at) AS DATE), SYS_CHANGE_OPERATION, count(*)::BIGINT
+FROM (SELECT DISTINCT * FROM posting_changes) GROUP BY ALL
+"""
