@@ -227,12 +227,17 @@ def _events_fn(offsets: dict[int, int], cap: int, events: dict[int, list[int]]):
     return run
 
 
-def _labels_fn(offsets: dict[int, int], cap: int, plan: dict[int, list[tuple]]):
-    """Label every version of a block with its batch for each start passing through."""
+def _labels_fn(offsets: dict[int, int], cap: int, plan):
+    """Label every version of a block with its batch for each start passing through.
+
+    ``plan`` is a broadcast variable holding, per block, the entry point of
+    every start's chain; it grows with starts times blocks, so it travels
+    once per executor rather than inside every task.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         block = int(pdf[_BLOCK].iloc[0])
-        todo = plan.get(block, [])
+        todo = plan.value.get(block, [])
         cols = [f.name for f in LABEL_SCHEMA.fields]
         if not todo:
             return pd.DataFrame({c: pd.Series(dtype="int64") for c in cols})
@@ -466,7 +471,8 @@ def _plan(spark: SparkSession, blocked: DataFrame, starts: list[int], cap: int)
                 trail = firsts[i] if i < len(evs) else final_end
             label_plan.setdefault(b, []).append((s, entry, lead, trail))
 
-    labels = blocked.groupBy(_BLOCK).applyInPandas(_labels_fn(offsets, cap, label_plan), LABEL_SCHEMA)
+    shared_plan = spark.sparkContext.broadcast(label_plan)
+    labels = blocked.groupBy(_BLOCK).applyInPandas(_labels_fn(offsets, cap, shared_plan), LABEL_SCHEMA)
     return BatchPlan(labels, plans)
 
 
