@@ -24,17 +24,32 @@ from tidemark.operators.netting import (
     read_changes,
     version_range,
 )
+from tidemark.operators.replica import ReplicaTable, merge_changes, newest_per_key
+from tidemark.streaming.feed import deliver_batches, parquet_batch_sink, read_change_stream
+from tidemark.streaming.landing import StaleCursorError, drain
+from tidemark.streaming.source import FeedSource
+from tidemark.streaming.watch import watch_changes
 
 __all__ = [
     "OP",
     "VERSION",
+    "FeedSource",
+    "ReplicaTable",
+    "StaleCursorError",
     "assign_batches",
     "attach_rows",
     "change_row_layout",
+    "deliver_batches",
     "distinct_entries",
+    "drain",
     "latest_versions",
+    "merge_changes",
     "net_changes",
+    "newest_per_key",
+    "parquet_batch_sink",
     "plan_batches",
+    "read_change_stream",
     "read_changes",
     "version_range",
+    "watch_changes",
 ]

@@ -39,6 +39,17 @@ def merge_changes(replica: DataFrame, changes: DataFrame, keys: Sequence[str] |
     return kept.unionByName(upserts)
 
 
+def newest_per_key(rows: DataFrame, keys: Sequence[str] | str) -> DataFrame:
+    """The row with the highest version per key, for a feed that holds keys several times.
+
+    A key appears once per drain that saw it change, so a key's window holds
+    as many rows as drains, not as many as its log entries.
+    """
+    keys = keys_list(keys)
+    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(VERSION).desc()))
+    return rows.withColumn("_n", newest).where(F.col("_n") == 1).drop("_n")
+
+
 class ReplicaTable:
     """A replica stored under ``path`` as a base snapshot plus per-batch deltas."""
 
