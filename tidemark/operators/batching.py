@@ -27,9 +27,13 @@ never on the rows, and keeps even that distributed:
 4. Each block then labels its versions with ``batch_start`` and
    ``batch_end`` from its entry point.
 
-The driver holds per-block totals and runs, bounded by the number of blocks
-times the number of distinct chain ends near a block's end, which is at most
-``N`` and in practice a handful.
+The driver holds per-block totals and runs: at most ``N + 1`` runs per block
+and never more than the block's versions, so in all at most
+``min(versions, blocks * (N + 1))`` small tuples. Chains that meet collapse
+into one run, which keeps the count far lower when versions hold several
+keys; when every version holds one key they never meet, which is why blocks
+are large (two million versions, about 32 MB per pandas task): a billion
+such versions with the default cap send about half a million tuples.
 """
 
 from __future__ import annotations
@@ -55,7 +59,7 @@ from tidemark.columns import VERSION
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Histogram rows per block; a block is one pandas task.
-BLOCK_ROWS = 250_000
+BLOCK_ROWS = 2_000_000
 # Below this many versions the histogram is one block.
 MIN_SPLIT_ROWS = 20_000
 
