@@ -111,3 +111,15 @@ def test_no_library_path_names_test_data():
             if f.endswith(".py"):
                 with open(os.path.join(folder, f), encoding="utf-8") as fh:
                     assert "testdata" not in fh.read(), f
+
+
+def test_resume_refuses_stale_consumers_and_continues_from_each_cursor(spark, sf001):
+    from tidemark.plans import feeds
+
+    rows = feeds.resume_changes(spark, sf001)
+    stale = {r["consumer"] for r in health.stale_cursor_check(spark, sf001).collect() if r["table_name"] == "accounts" and r["stale"]}
+    cursors = {r["consumer"]: r["cursor"] for r in health.stale_cursor_check(spark, sf001).collect() if r["table_name"] == "accounts"}
+    assert stale, "the tables hold stale consumers"
+    got = rows.select("consumer", VERSION, "batch_end").collect()
+    assert not {r["consumer"] for r in got} & stale
+    assert all(r[VERSION] > cursors[r["consumer"]] and r["batch_end"] >= r[VERSION] for r in got)
