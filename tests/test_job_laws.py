@@ -123,3 +123,10 @@ def test_resume_refuses_stale_consumers_and_continues_from_each_cursor(spark, sf
     got = rows.select("consumer", VERSION, "batch_end").collect()
     assert not {r["consumer"] for r in got} & stale
     assert all(r[VERSION] > cursors[r["consumer"]] and r["batch_end"] >= r[VERSION] for r in got)
+
+
+def test_ordered_changes_arrive_in_sequence(spark, sf001):
+    rows = changes.ordered_changes(spark, sf001).select("seq", VERSION, "account_id").collect()
+    assert [r["seq"] for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r[VERSION], r["account_id"]) for r in rows]
+    assert keys == sorted(keys)
