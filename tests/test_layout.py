@@ -27,3 +27,12 @@ def test_aligned_parts_never_split_a_version(spark):
     ranges = sorted((r["lo"], r["hi"]) for r in out.groupBy("part").agg(F.min("SYS_CHANGE_VERSION").alias("lo"), F.max("SYS_CHANGE_VERSION").alias("hi")).collect())
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert out.count() == skewed(spark).count()
+
+
+def test_aligned_files_are_in_version_order(spark):
+    out = align_by_version(skewed(spark), ["k"], 6)
+    files = [r["p"] for r in out.select(F.col("_metadata.file_path").alias("p")).distinct().collect()]
+    assert files
+    for path in files:
+        rows = [(r["SYS_CHANGE_VERSION"], r["k"]) for r in spark.read.parquet(path).collect()]
+        assert rows == sorted(rows), path
