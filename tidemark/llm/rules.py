@@ -116,12 +116,14 @@ def judge_documents(
         lines.join(frequent, lines["host"].eqNullSafe(frequent["at"]) & (lines["line"] == frequent["frequent"]), "left_semi")
         .groupBy("key").agg(F.sum("size").alias("_lost"))
     )
-    counted = count_in_documents(docs, text)
+    # The limit is worked out before the join, so that texts travel only if they are asked for.
+    limit = (1 - least_kept) * F.length(F.coalesce(docs[text], F.lit("")))
+    counted = count_in_documents(docs.select(*[docs[c] for c in docs.columns], limit.alias("_limit")), text)
     n, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
     joined = counted.join(lost, counted[key].eqNullSafe(lost["key"]), "left")
     failed = (n < FEWEST_WORDS) | (100 * repeated > MOST_REPEATED * n)
     left = joined.select(*[counted[c] for c in counted.columns], failed.alias("base_failed"), F.coalesce("_lost", F.lit(0)).alias("lost_chars"))
-    return left.withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= (1 - least_kept) * F.length(F.coalesce(F.col(text), F.lit("")))))
+    return left.withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= F.col("_limit"))).drop("_limit")
 
 
 def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

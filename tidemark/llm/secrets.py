@@ -106,9 +106,11 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", reach
         .groupBy("key", "copy")
         .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("secrets"))
     )
-    joined = docs.join(spans, docs[key].eqNullSafe(spans["key"]) & (F.xxhash64(docs[text]) == spans["copy"]), "left")
+    # The hash is worked out before the join, so that texts travel only if they are asked for.
+    own = docs.select(*[docs[c] for c in docs.columns], F.xxhash64(docs[text]).alias("_copy"))
+    joined = own.join(spans, own[key].eqNullSafe(spans["key"]) & (own["_copy"] == spans["copy"]), "left")
     return joined.select(
-        *[docs[c] for c in docs.columns], F.coalesce("secrets", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")).alias("secrets")
+        *[own[c] for c in docs.columns], F.coalesce("secrets", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")).alias("secrets")
     )
 
 
