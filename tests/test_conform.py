@@ -132,3 +132,20 @@ def test_dump_entries_first_reason(spark):
     entries, dropped = dump_entries(df, "account_id")
     assert [tuple(r) for r in entries.collect()] == [(10, "U", 7)]
     assert sorted(r["reason"] for r in dropped.collect()) == ["bad_key", "bad_operation", "bad_version", "bad_version"]
+
+
+def test_timestamps_are_utc_in_every_session_zone(spark):
+    """2026-03-08 02:30 does not exist as a wall time in New York."""
+    from tidemark.functions.conform import to_timestamp
+
+    texts = ["2026-01-01 12:00:00", "2026-03-08 02:30:00.5", "2018-11-04 00:30:00"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for z in ("UTC", "America/New_York", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", z)
+            df = spark.createDataFrame([(t,) for t in texts], "t string")
+            seen.append([r[0] for r in df.select(F.unix_micros(to_timestamp(F.col("t"))[0])).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seen == [[1767268800000000, 1772937000500000, 1541291400000000]] * 3

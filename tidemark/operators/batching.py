@@ -52,6 +52,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import kept_apart
 from tidemark.columns import VERSION
 
 # The per-block pandas functions travel to Python workers by value, so
@@ -344,15 +345,14 @@ def plan_batches(
 
     # The histogram is one row per pending version, far smaller than the log
     # it aggregates, and every pass below reads it: keep it rather than
-    # recompute the aggregation behind it. Lost partitions are recomputed
-    # from lineage, and block ids come from fixed bounds, so a recomputation
-    # agrees with what was already read.
-    hist = hist.persist()
+    # recompute the aggregation behind it. A checkpoint, not a cached plan:
+    # the next call must see what the log holds by then.
+    hist = kept_apart(hist)
     blocked, versions = _blocks(spark, hist, block_rows)
     if versions == 0:
         empty = spark.createDataFrame([], LABEL_SCHEMA)
         return BatchPlan(empty, {s: StartPlan(s, 0, 0, s, s) for s in starts})
-    return _plan(spark, blocked.persist(), starts, cap)
+    return _plan(spark, blocked, starts, cap)
 
 
 def _plan(spark: SparkSession, blocked: DataFrame, starts: list[int], cap: int) -> BatchPlan:

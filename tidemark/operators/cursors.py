@@ -10,6 +10,7 @@ meaning it never applied anything (cursor 0).
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -60,34 +61,34 @@ class CursorStore:
     def history_path(self) -> str:
         return os.path.join(self.path, "history")
 
-    def _snapshot(self, n: int) -> str:
-        return os.path.join(self.path, "latest", f"{n:012d}")
-
-    def _generation(self) -> int:
+    def _current(self) -> tuple[int, str | None]:
+        """The number of the latest recorded snapshot and its folder."""
         try:
-            g = self.spark.read.schema("generation long").parquet(os.path.join(self.path, "generations"))
+            g = self.spark.read.schema("generation long, folder string").parquet(os.path.join(self.path, "generations"))
         except AnalysisException:
-            return 0
-        v = g.agg(F.max("generation")).collect()[0][0]
-        return 0 if v is None else int(v)
+            return 0, None
+        top = g.agg(F.max(F.struct("generation", "folder")).alias("top")).first()["top"]
+        return (0, None) if top is None else (int(top["generation"]), os.path.join(self.path, "latest", top["folder"]))
 
     def latest(self) -> DataFrame | None:
-        n = self._generation()
-        return None if n == 0 else self.spark.read.parquet(self._snapshot(n))
+        _, folder = self._current()
+        return None if folder is None else self.spark.read.parquet(folder)
 
     def commit(self, commits: DataFrame) -> DataFrame:
         """Append ``commits`` to the history and upsert them into the latest snapshot."""
         cols = ["consumer", "table_name", "last_version", "status", "committed_at"]
         commits = commits.select(*cols)
         commits.write.mode("append").parquet(self.history_path)
-        n = self._generation()
-        current = None if n == 0 else self.spark.read.parquet(self._snapshot(n))
+        n, folder = self._current()
+        current = None if folder is None else self.spark.read.parquet(folder)
         merged = commits if current is None else current.join(commits.select(*CURSOR_KEY), CURSOR_KEY, "left_anti").unionByName(commits)
-        merged.write.mode("errorifexists").parquet(self._snapshot(n + 1))
-        self.spark.createDataFrame([(n + 1,)], "generation long").coalesce(1).write.mode("append").parquet(
+        # A snapshot counts once it is recorded; one left by a crash is in nobody's way.
+        name = f"{n + 1:012d}-{uuid.uuid4().hex}"
+        merged.write.parquet(os.path.join(self.path, "latest", name))
+        self.spark.createDataFrame([(n + 1, name)], "generation long, folder string").coalesce(1).write.mode("append").parquet(
             os.path.join(self.path, "generations")
         )
-        return self.spark.read.parquet(self._snapshot(n + 1))
+        return self.spark.read.parquet(os.path.join(self.path, "latest", name))
 
 
 def commit_time() -> datetime:

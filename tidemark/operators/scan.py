@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.columns import VERSION
+from tidemark.session import kept_apart
 
 ROWS_PER_RANGE = 500_000
 
@@ -46,9 +47,8 @@ def min_after(per_version: DataFrame, value: str, out: str, col: str = VERSION)
     ``per_version`` must hold one row per distinct ``col``. Rows with the
     highest ``col`` get NULL.
     """
-    per_version = per_version.select(col, value).persist()
+    per_version = kept_apart(per_version.select(col, value))
     ranged, _ = version_ranges(per_version, col)
-    ranged = ranged.persist()
     mins = {
         int(r["_range"]): r["m"]
         for r in ranged.groupBy("_range").agg(F.min(value).alias("m")).collect()

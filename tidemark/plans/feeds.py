@@ -147,10 +147,10 @@ def resume_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark.createDataFrame(
             [(r["consumer"], int(r["cursor"]), floor) for r in stale], "consumer string, cursor bigint, min_valid_version bigint"
         ).write.parquet(os.path.join(out_dir, "stale"))
-    latest = latest_versions(source.read_log(), source.keys)
     if not live:
         lead = [T.StructField("consumer", T.StringType()), T.StructField("batch_end", T.LongType())]
         return spark.createDataFrame([], T.StructType(lead + source.change_schema.fields))
+    latest = latest_versions(source.read_log(), source.keys, since=min(int(r["cursor"]) for r in live))
     plan = plan_batches(version_histogram(latest), [r["cursor"] for r in live], s.max_changes)
     who = spark.createDataFrame([(r["consumer"], int(r["cursor"])) for r in live], "consumer string, start bigint")
     labels = plan.labels.join(F.broadcast(who), on="start").select("consumer", VERSION, "batch_end")

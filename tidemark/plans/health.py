@@ -94,7 +94,7 @@ def _consumer_plans(spark: SparkSession, tables_dir: str):
         mine = [r for r in cursors if r["table_name"] == name]
         if not mine:
             continue
-        latest = latest_versions(logs[name], TRACKED[name].keys)
+        latest = latest_versions(logs[name], TRACKED[name].keys, since=min(int(r["cursor"]) for r in mine))
         cap = settings[name]["max_changes"] if name in settings else None
         plan = plan_batches(version_histogram(latest), [r["cursor"] for r in mine], cap)
         top = logs[name].agg(F.max(VERSION)).collect()[0][0]

@@ -23,7 +23,7 @@ from tidemark.sources.tables import read_table
 def _accounts_feed(spark: SparkSession, tables_dir: str):
     t = tracked(spark, tables_dir, "accounts")
     s = settings_of(spark, tables_dir, t)
-    return t, s, latest_versions(t.log, t.keys)
+    return t, s, latest_versions(t.log, t.keys, since=s.floor or 0)
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -47,7 +47,8 @@ def capped_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def next_batch_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next batch end after cursors 0, the retention floor, M/2 and M of the accounts log."""
-    t, s, latest = _accounts_feed(spark, tables_dir)
+    t, s, _ = _accounts_feed(spark, tables_dir)
+    latest = latest_versions(t.log, t.keys)
     m = top_version(t)
     cursors = sorted({0, s.floor or 0, m // 2, m})
     return ops.next_batch_end_table(latest, cursors, s.max_changes)
@@ -78,8 +79,9 @@ def assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def next_batch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change rows of the single next batch after cursor M/2 of the accounts log."""
-    t, s, latest = _accounts_feed(spark, tables_dir)
+    t, s, _ = _accounts_feed(spark, tables_dir)
     c = top_version(t) // 2
+    latest = latest_versions(t.log, t.keys, since=c)
     end = ops.next_batch_ends(latest, [c], s.max_changes)[c]
     batch = latest.where((F.col(VERSION) > F.lit(c)) & (F.col(VERSION) <= F.lit(end)))
     return attach_rows(batch, t.table, t.keys)

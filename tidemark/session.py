@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -40,6 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def kept_apart(df: DataFrame) -> DataFrame:
+    """``df`` computed now and read from a reliable checkpoint from here on.
+
+    Unlike a cached plan it is bound to this call: a later call over the same
+    folder reads the files that are there then.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run of one job."""
     base = shared_dir(spark)
