@@ -226,8 +226,11 @@ def gradients(net: dict[str, np.ndarray], words: Words, starts: np.ndarray, ends
     return g, loss
 
 
-def train(texts: pa.Array, labels: np.ndarray, epochs: int = 10, batch: int = 128, rate: float = 0.02, seed: int = 5) -> dict[str, np.ndarray]:
-    """Fit the network by Adam. Each round uses every toxic text's top window and as many clean windows."""
+def train(texts: pa.Array, labels: np.ndarray, least_steps: int = 250, rate: float = 0.02, seed: int = 5) -> dict[str, np.ndarray]:
+    """Fit the network by Adam. Each round uses every toxic text's top window and a few times as many clean ones.
+
+    Few texts make small batches and many rounds, so that the network gets enough steps.
+    """
     net = new_network(seed)
     rng = np.random.default_rng(seed)
     whole = tx.chunks(texts, 1 << 40)
@@ -239,6 +242,9 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 10, batch: int = 12
     clean = np.flatnonzero(np.asarray(labels)[text_of] == 0)
     mean = {k: np.zeros_like(v) for k, v in net.items()}
     square = {k: np.zeros_like(v) for k, v in net.items()}
+    windows = 5 * max(1, len(toxic))
+    batch = int(np.clip(windows // 12, 16, 128))
+    epochs = int(np.clip(least_steps * batch / windows, 8, 60))
     step = 0
     for epoch in range(epochs):
         if epoch == 0:
