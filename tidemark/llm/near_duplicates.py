@@ -153,7 +153,8 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     grouped = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
     placed = pairs.join(grouped("a"), "a", "left").join(grouped("b"), "b", "left")
     apart = placed.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").join(best, ["a", "b"], "left_anti")
-    links = links.unionByName(_verified(apart, lead, texts))
+    # Groups found so far go on as stars, which take fewer turns than the links they came from.
+    links = groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(_verified(apart, lead, texts))
 
     same = members.where(F.col("id") != F.col("class")).select(F.col("class").alias("a"), F.col("id").alias("b"))
     groups = components(links.unionByName(same))
