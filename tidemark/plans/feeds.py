@@ -22,7 +22,7 @@ from tidemark.operators.diagnostics import key_array
 from tidemark.operators.netting import latest_versions
 from tidemark.operators.settings import FeedSettings, feed_settings
 from tidemark.session import fresh_dir
-from tidemark.sources.tables import SCHEMAS, TRACKED, read_table, table_path
+from tidemark.sources.tables import SCHEMAS, TRACKED, read_table, table_path, table_schema
 from tidemark.streaming.feed import deliver_batches, parquet_batch_sink, read_change_stream, read_parquet_sink
 from tidemark.streaming.landing import MANIFEST_COLUMNS, drain, read_landed, read_manifest
 from tidemark.streaming.source import FeedSource
@@ -41,7 +41,7 @@ def feed_source(spark: SparkSession, tables_dir: str, name: str) -> FeedSource:
         table_path(tables_dir, spec.table),
         list(spec.keys),
         SCHEMAS[spec.log],
-        SCHEMAS[spec.table],
+        table_schema(spark, tables_dir, spec.table),
     )
 
 

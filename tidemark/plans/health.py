@@ -19,7 +19,7 @@ from tidemark.operators.keys import column_catalog, validate_keys
 from tidemark.operators.netting import latest_versions
 from tidemark.operators.settings import effective_settings
 from tidemark.session import fresh_dir
-from tidemark.sources.tables import SCHEMAS, TRACKED, read_table
+from tidemark.sources.tables import SCHEMAS, TRACKED, read_table, table_schema
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -33,7 +33,7 @@ def _settings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_key_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every declared key element of every settings row, resolved against the known tables."""
     tracked = read_table(spark, tables_dir, "tracked_tables")
-    catalog = column_catalog(spark, {name: SCHEMAS[name].fieldNames() for name in TRACKED})
+    catalog = column_catalog(spark, {name: table_schema(spark, tables_dir, name).fieldNames() for name in TRACKED})
     return validate_keys(tracked, catalog)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemark.columns import OP, VERSION
+from tidemark.functions.types import require_supported
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -97,13 +98,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read parquet at ``path`` with ``schema``, failing if a declared column is absent.
-
-    Only the footer is consulted for the check; the rows are read with the
-    declared schema so that later stages see exactly the declared types.
-    """
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+def checked_schema(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """The files' own schema, failing if a column of ``schema`` is absent or of another type. Reads no rows."""
+    own = spark.read.parquet(path).schema
+    found = {f.name: f.dataType for f in own.fields}
     missing = [f.name for f in schema.fields if f.name not in found]
     if missing:
         raise ValueError(f"{path}: declared columns missing from the files: {missing}")
@@ -114,9 +112,33 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     ]
     if wrong:
         raise ValueError(f"{path}: columns of another type: {wrong}")
+    return own
+
+
+def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read parquet at ``path`` with ``schema``, failing if a declared column is absent.
+
+    Only the footer is consulted for the check; the rows are read with the
+    declared schema so that later stages see exactly the declared types.
+    """
+    checked_schema(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def table_schema(spark: SparkSession, tables_dir: str, name: str) -> T.StructType:
+    """A standard table's columns as its files have them, with any that were added since it was declared."""
+    return checked_schema(spark, table_path(tables_dir, name), SCHEMAS[name])
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of the standard tables from ``tables_dir`` with its declared schema."""
-    return read_declared(spark, table_path(tables_dir, name), SCHEMAS[name])
+    """Read one of the standard tables from ``tables_dir`` with its declared schema.
+
+    A tracked table keeps columns that were added to it, as its change rows carry
+    every column; one of a type that they cannot carry is refused by name.
+    """
+    path = table_path(tables_dir, name)
+    if name not in TRACKED:
+        return read_declared(spark, path, SCHEMAS[name])
+    own = table_schema(spark, tables_dir, name)
+    require_supported(own, name)
+    return spark.read.schema(own).parquet(path)
