@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import saved
 from tidemark.llm.packing import tokenizer_file, worker_tokenizer
 
 #: Lengths are summed up in ranges of so many first, so that no task holds the whole histogram.
@@ -36,7 +37,9 @@ def totals_by_limit(lengths: DataFrame, length: str = "length") -> DataFrame:
     if all are cut at the limit, and the ``share`` of documents that fit. The last row holds the totals. Rows with a
     NULL length are not counted; no rows give no rows.
     """
-    histogram = lengths.where(lengths[length].isNotNull()).groupBy(lengths[length].alias("context_limit")).agg(F.count("*").alias("documents"))
+    histogram = lengths.groupBy(lengths[length].alias("context_limit")).agg(F.count("*").alias("documents"))
+    # Written before it is filtered and used twice, so that lengths are worked out once for each document.
+    histogram = saved(histogram, "lengths").where("context_limit is not null")
     histogram = histogram.withColumn("range", F.floor(F.col("context_limit") / RANGE))
     # One row per range of lengths is all that the window without a key ever sees.
     after = Window.orderBy(F.col("range").desc()).rowsBetween(Window.unboundedPreceding, -1)
