@@ -12,6 +12,11 @@ registers of both, and those that may reach the threshold are verified on their
 full sets. Documents with equal sets are one class from the start. Each document
 is first tried with its best partner; only what this leaves in different groups
 is tried further, so a group of thousands of copies costs a few links for each.
+
+In a bucket of many unlike documents, such as those that share one long passage,
+neighbours are not enough. Documents of such buckets are searched again without
+sketches: two sets that are alike must share one of their rarest shingles, so
+only those are joined, as many of each set as the sizes of both demand.
 """
 
 from __future__ import annotations
@@ -33,6 +38,10 @@ ROWS = 4
 BASE = 1.02
 #: Pairs estimated below this are not verified: five standard errors under the threshold.
 LEAST_ESTIMATE = 0.55
+#: In a bucket of so many documents, all are candidates of each other.
+COMPLETE = 4
+#: Shingles are counted by so many bits of their hash to tell common ones from rare ones.
+COUNT_BITS = 18
 
 _FACTORS = np.random.default_rng(31).integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -111,15 +120,82 @@ def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+def _end(table: DataFrame, columns: tuple[str, ...], name: str) -> DataFrame:
+    return table.select(*[F.col(c).alias(f"{name}_{c}" if c != "id" else name) for c in ("id", *columns)])
+
+
+def _alike_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full sets are alike."""
-    end = lambda table, columns, name: table.select(*[F.col(c).alias(f"{name}_{c}" if c != "id" else name) for c in ("id", *columns)])
-    known = pairs.join(end(sketches, ("n", "bands"), "a"), "a").join(end(sketches, ("n", "bands"), "b"), "b")
-    likely = known.where(F.arrow_udf(_estimate, "double")("a_bands", "b_bands", "a_n", "b_n") >= LEAST_ESTIMATE).select("a", "b")
-    full = likely.join(end(texts, ("text",), "a"), "a").join(end(texts, ("text",), "b"), "b")
+    full = pairs.join(_end(texts, ("text",), "a"), "a").join(_end(texts, ("text",), "b"), "b")
     return full.where(F.arrow_udf(_alike, "boolean")("a_text", "b_text")).select("a", "b")
 
 
+def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose sketches may be alike and whose full sets are."""
+    known = pairs.join(_end(sketches, ("n", "bands"), "a"), "a").join(_end(sketches, ("n", "bands"), "b"), "b")
+    likely = known.where(F.arrow_udf(_estimate, "double")("a_bands", "b_bands", "a_n", "b_n") >= LEAST_ESTIMATE).select("a", "b")
+    return _alike_pairs(likely, texts)
+
+
+def _by_band(lead: DataFrame, *others: str) -> DataFrame:
+    return lead.select("id", *others, F.posexplode("bands").alias("band", "value"))
+
+
+def _crowded(lead: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id`` and ``group`` of the documents in buckets that hold several groups and were not searched in full."""
+    placed = lead.join(groups, lead["id"] == groups["node"], "left").select("id", "bands", F.coalesce("component", "id").alias("group"))
+    dealt = _by_band(placed, "group")
+    buckets = dealt.groupBy("band", "value").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
+    return dealt.join(buckets.where((F.col("size") > COMPLETE) & (F.col("low") < F.col("high"))), ["band", "value"], "left_semi").select("id", "group").distinct()
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in batches:
+        for s in shingle_sets(batch.column(0)):
+            found += np.bincount((s >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(found))
+    at = np.flatnonzero(found)
+    yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(found[at])], ["slot", "n"])
+
+
+def _alike_by_rare_shingles(texts: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of ``texts`` (``id``, ``group``, ``text``) that are alike and in different groups.
+
+    With the shingles of all sets in one order, the first one that two sets share
+    must leave enough behind it in both. ``reach`` is the largest partner for
+    which it does. The smaller set of a pair reaches at least its own size, which
+    no set does by a common shingle unless it has few others; so the many sets
+    that share a passage do not meet each other through it.
+    """
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    table = texts.select("text").mapInArrow(_count_shingles, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, s in enumerate(shingle_sets(batch.column(2))):
+                n = len(s)
+                first = s[np.lexsort((s, shared.value[(s >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]))][: n + 1 + -PERCENT * n // 100]
+                reach = (100 + PERCENT) * (n - np.arange(len(first))) // PERCENT - n
+                same = lambda x: pa.array(np.full(len(first), x, np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [same(batch.column(0)[i].as_py()), same(batch.column(1)[i].as_py()), same(n), pa.array(first.view(np.int64)), pa.array(reach, pa.int64())],
+                    ["id", "group", "n", "shingle", "reach"],
+                )
+
+    rare = saved(texts.select("id", "group", "text").mapInArrow(rarest, "id long, group long, n long, shingle long, reach long"), "rare-shingles")
+    small = F.col("reach") >= F.col("n")
+    useful = rare.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(small).alias("small"))
+    rare = rare.join(useful.where((F.col("low") < F.col("high")) & F.col("small")), "shingle", "left_semi")
+    # Sets of one group travel together, so that a large group is not compared with itself.
+    listed = lambda sets, name: sets.groupBy("shingle", F.col("group").alias(f"{name}_group")).agg(F.collect_list(F.struct("id", "n", "reach")).alias(name))
+    met = listed(rare.where(small), "x").join(listed(rare, "y"), "shingle").where("x_group <> y_group")
+    met = met.select(F.explode("x").alias("x"), "y").select("x", F.explode("y").alias("y"))
+    pairs = met.where("x.n <= y.n and y.n <= x.reach and x.n <= y.reach").select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    return _alike_pairs(pairs.distinct(), texts)
+
+
 def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """For each row its ``id``, ``n_shingles`` and ``component_id``, the smallest id of its group.
 
@@ -158,6 +234,11 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     same = members.where(F.col("id") != F.col("class")).select(F.col("class").alias("a"), F.col("id").alias("b"))
     groups = components(links.unionByName(same))
+    crowded = saved(texts.join(_crowded(lead, groups), "id"), "crowded")
+    if not crowded.isEmpty():
+        links = saved(_alike_by_rare_shingles(crowded), "links")
+        if not links.isEmpty():
+            groups = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(links))
     found = sketches.join(groups, sketches["id"] == groups["node"], "left")
     return found.select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
