@@ -1,8 +1,8 @@
 """Quality rules: plain counts within a document, and lines that many documents of a host repeat.
 
 Lines are compared after folding case and white space, by hash. A line found in
-more than a set number of different texts of one host is boilerplate of that
-host. Exact copies of a text count as one, so a page that was fetched many times
+more than a set share of the different texts of one host is boilerplate of that
+host, whatever the host's size. Exact copies of a text count as one, so a page that was fetched many times
 is not taken for boilerplate. A document that keeps too little of its text once
 such lines are gone is rejected. All steps are built-in functions.
 """
@@ -19,8 +19,10 @@ PLACE_BITS = 24
 FEWEST_WORDS = 50
 #: Most words, in percent, that may lie in repeated three-word windows.
 MOST_REPEATED = 50
-#: A line in more texts of one host than this is boilerplate.
-MOST_TEXTS = 100
+#: A line in more than this share of a host's texts is boilerplate.
+MOST_SHARE = 0.05
+#: A line in fewer texts is never boilerplate, however small the host.
+LEAST_TEXTS = 5
 #: Least share of its characters that a document must keep.
 LEAST_KEPT = 0.3
 
@@ -84,18 +86,22 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))))
 
 
-def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source", most: int = MOST_TEXTS) -> DataFrame:
-    """Lines by ``host`` and ``line`` (a hash) that lie in more than ``most`` different texts of that host."""
+def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source", most: float = MOST_SHARE, least: int = LEAST_TEXTS) -> DataFrame:
+    """Lines by ``host`` and ``line`` (a hash) in more than the share ``most`` of that host's different texts, and in ``least`` or more."""
+    copies = docs.where(docs[text].isNotNull()).select(docs[host].alias("of"), F.xxhash64(docs[text]).alias("copy"))
+    sizes = copies.distinct().groupBy("of").agg(F.count("*").alias("all_texts"))
     texts = docs.where(docs[text].isNotNull()).select(
         docs[host].alias("host"), F.xxhash64(docs[text]).alias("copy"), F.explode(F.split(docs[text], "\n")).alias("line")
     )
     lines = texts.where(F.col("line").rlike(NO_BLANK)).select("host", line_hash(F.col("line")).alias("line"), "copy")
-    return lines.distinct().groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > most)
+    counted = lines.distinct().groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") >= least)
+    met = counted.join(sizes, counted["host"].eqNullSafe(sizes["of"]))
+    return met.where(F.col("texts") > most * F.col("all_texts")).select("host", "line", "texts")
 
 
 def judge_documents(
     docs: DataFrame, text: str = "text", host: str = "source", key: str = "doc_id",
-    most: int = MOST_TEXTS, least_kept: float = LEAST_KEPT,
+    most: float = MOST_SHARE, least_kept: float = LEAST_KEPT,
 ) -> DataFrame:
     """``docs`` with the columns ``counts``, ``base_failed``, ``lost_chars`` and ``kept``.
 
