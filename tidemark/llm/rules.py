@@ -3,8 +3,8 @@
 Lines are compared after folding case and white space, by hash. A line found in
 more than a set share of the different texts of one host is boilerplate of that
 host, whatever the host's size. Exact copies of a text count as one, so a page that was fetched many times
-is not taken for boilerplate. A document that keeps too little of its text once
-such lines are gone is rejected. All steps are built-in functions.
+is not taken for boilerplate. Such lines are removed, and a document that keeps
+too little of its text is rejected. All steps are built-in functions.
 """
 
 from __future__ import annotations
@@ -103,37 +103,42 @@ def judge_documents(
     docs: DataFrame, text: str = "text", host: str = "source", key: str = "doc_id",
     most: float = MOST_SHARE, least_kept: float = LEAST_KEPT,
 ) -> DataFrame:
-    """``docs`` with the columns ``counts``, ``base_failed``, ``lost_chars`` and ``kept``.
-
-    ``base_failed`` marks texts of few or much repeated words. ``lost_chars``
-    counts the characters on lines frequent at the host; ``kept`` is false if the
-    base failed or too small a share of the words is left. ``key`` identifies a
-    row; rows that share a key are judged by all their lines together. A NULL
-    host is a host of its own. Columns of the same names are replaced.
+    """``docs`` with the columns ``counts``, ``base_failed``, ``clean_text``, ``lost_chars`` and ``kept``.
+
+    ``base_failed`` marks texts of few or much repeated words. ``clean_text`` is
+    the text without the lines frequent at the host, and ``lost_chars`` how many
+    characters shorter it is, line breaks included; ``kept`` is false if the base
+    failed or too small a share of the text is left. ``key`` identifies a row;
+    rows that share a key and a host lose the same lines. A NULL host is a host of
+    its own, a NULL text stays NULL. Columns of the same names are replaced.
     """
-    added = ("counts", "base_failed", "lost_chars", "kept")
+    added = ("counts", "base_failed", "clean_text", "lost_chars", "kept")
     docs = docs.select(*[docs[c] for c in docs.columns if c not in added])
     own = docs.where(docs[text].isNotNull()).select(
         docs[key].alias("key"), docs[host].alias("host"), F.explode(F.split(docs[text], "\n")).alias("line")
     )
-    lines = own.select("key", "host", line_hash(F.col("line")).alias("line"), F.length("line").alias("size"))
+    lines = own.select("key", "host", line_hash(F.col("line")).alias("line"))
     frequent = frequent_lines(docs, text, host, most).select(F.col("host").alias("at"), F.col("line").alias("frequent"))
     lost = (
         lines.join(frequent, lines["host"].eqNullSafe(frequent["at"]) & (lines["line"] == frequent["frequent"]), "left_semi")
-        .groupBy("key").agg(F.sum("size").alias("_lost"))
+        .groupBy("key", "host").agg(F.collect_set("line").alias("_frequent"))
     )
-    # The limit is worked out before the join, so that texts travel only if they are asked for.
-    limit = (1 - least_kept) * F.length(F.coalesce(docs[text], F.lit("")))
-    counted = count_in_documents(docs.select(*[docs[c] for c in docs.columns], limit.alias("_limit")), text)
+    counted = count_in_documents(docs, text)
+    joined = counted.join(lost, counted[key].eqNullSafe(lost["key"]) & counted[host].eqNullSafe(lost["host"]), "left")
+    left = F.array_join(F.filter(F.split(counted[text], "\n"), lambda x: ~F.array_contains("_frequent", line_hash(x))), "\n")
+    clean = joined.select(*[counted[c] for c in counted.columns], F.when(F.col("_frequent").isNull(), counted[text]).otherwise(left).alias("clean_text"))
     n, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
-    joined = counted.join(lost, counted[key].eqNullSafe(lost["key"]), "left")
-    failed = (n < FEWEST_WORDS) | (100 * repeated > MOST_REPEATED * n)
-    left = joined.select(*[counted[c] for c in counted.columns], failed.alias("base_failed"), F.coalesce("_lost", F.lit(0)).alias("lost_chars"))
-    return left.withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= F.col("_limit"))).drop("_limit")
+    size = F.length(F.coalesce(clean[text], F.lit("")))
+    judged = clean.select(
+        "*",
+        ((n < FEWEST_WORDS) | (100 * repeated > MOST_REPEATED * n)).alias("base_failed"),
+        (size - F.length(F.coalesce("clean_text", F.lit("")))).cast("long").alias("lost_chars"),
+    )
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= (1 - least_kept) * size))
 
 
 def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The plain counts of every document and whether the rules keep it."""
+    """The plain counts of every document, whether the rules keep it, and its text without boilerplate."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     judged = judge_documents(docs.select("doc_id", "text", "source"))
-    return judged.select("doc_id", "counts.*", "base_failed", "kept", "lost_chars")
+    return judged.select("doc_id", "counts.*", "base_failed", "kept", "lost_chars", "clean_text")
