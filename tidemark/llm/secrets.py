@@ -34,13 +34,22 @@ class Kind:
     least: int = 0
 
 
+#: A random-looking word of letters and digits.
+_PLAIN_KEY = r"\b(?=[A-Za-z]*+[0-9])(?=[0-9a-z]*+[A-Z])(?=[0-9A-Z]*+[a-z])[A-Za-z0-9]{20,}+\b"
+#: The same with the other characters of Base64, and = only as its padding, since it also stands before keys.
+#: The path of an address looks alike and is left to the plain form; its parameters and passwords are not.
+_KEY = (
+    r"(?<![A-Za-z0-9+/_-])(?!//)(?=[A-Za-z+/_-]*+[0-9])(?=[0-9a-z+/_-]*+[A-Z])(?=[0-9A-Z+/_-]*+[a-z])"
+    r"""(?<!://[^\s"'<>?=:]{0,200})[A-Za-z0-9+/_-]{20,}+={0,2}+"""
+)
+
 KINDS = (
     Kind("assign", "secret", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", group=2, least=12),
     Kind("access", "access", r"AKIA[A-Z0-9]+", least=18),
     Kind("hex", "secret", r"[0-9a-f]{16,}+"),
     Kind("login", "access", r"""\b(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}+""", weak=True),
     Kind("endpoint", "endpoint", r"""\b(?:https?|postgres|mysql|mongodb|redis|amqp)://[^\s"'<>]{4,}+""", weak=True),
-    Kind("opaque", "secret", r"\b(?=[A-Za-z]*+[0-9])(?=[0-9a-z]*+[A-Z])(?=[0-9A-Z]*+[a-z])[A-Za-z0-9]{20,}+\b", weak=True),
+    Kind("opaque", "secret", f"{_KEY}|{_PLAIN_KEY}", weak=True),
 )
 
 _HITS = "array<struct<kind:int,nth:int,gap:int,size:int,found:boolean>>"
