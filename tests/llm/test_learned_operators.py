@@ -18,6 +18,17 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert found.join(truth, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_rare_languages_are_learned(spark):
+    """Both languages are made up for the test; one has 12 of 20,000 documents."""
+    r = random.Random(6)
+    write = lambda parts: " ".join("".join(r.choice(parts) for _ in range(3)) for _ in range(12))
+    rows = [(i, write(("ba", "do", "ki")), "common") for i in range(19988)] + [(20000 + i, write(("xu", "zy", "qo")), "rare") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language_model(docs)
+    new = spark.createDataFrame([(write(("xu", "zy", "qo")),), (write(("ba", "do", "ki")),)], "text string")
+    assert [x[0] for x in new.select(language.language_of(new["text"], model)["lang"]).collect()] == ["rare", "common"]
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     found = quality.score_document_quality(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     assert found.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.9

@@ -6,7 +6,7 @@ elastic-net penalty, which leaves most weights at exactly zero, and its scores
 are calibrated with one temperature fitted on rows kept apart from training.
 
 Document frequencies come from all rows that may be learned from; the weights
-are fitted on a bounded sample of them.
+are fitted on a bounded sample for each language, so that rare ones are learned too.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import text as tx
-from tidemark.llm.sampling import LONGEST_TRAINING_TEXT, held_out, sample_rows
+from tidemark.llm.sampling import LONGEST_TRAINING_TEXT, held_out, sample_groups
 
 BITS = 15
 ORDERS = (1, 2, 3)
+#: Rows to learn from, shared out among the languages, but no fewer than so many for each that has them.
 TRAINING_ROWS = 3000
+LEAST_ROWS = 50
 UNKNOWN = "und"
 
 
@@ -133,16 +135,19 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the rows of ``docs`` that have a language and a text.
 
-    About ``rows`` of them, chosen by a hash of ``key``, are fitted; a fifth of
-    these set the temperature. Without any such row the model knows no language.
+    Every language among them is learned, each from an equal share of ``rows`` or
+    all it has, chosen by a hash of ``key``; a fifth of these set the temperature.
+    Without any such row the model knows no language.
     """
     known = docs.where(docs[text].isNotNull() & docs[lang].isNotNull())
-    sample = sample_rows(
+    sample = sample_groups(
         known.where(F.octet_length(known[text]) <= LONGEST_TRAINING_TEXT).select(
             known[text].alias("text"), known[lang].alias("lang"), known[key].alias("key")
         ),
-        F.col("key"),
+        "lang",
+        "key",
         rows,
+        LEAST_ROWS,
     ).toArrow()
     languages = sorted(set(sample["lang"].to_pylist()))
     if not languages:
@@ -150,7 +155,10 @@ def train_language_model(
     idf = _inverse_frequencies(known.select(known[text]))
     labels = np.array([languages.index(x) for x in sample["lang"].to_pylist()])
     rows_ = [_weigh(b, idf) for b in _text_buckets(sample["text"])]
-    apart = np.arange(len(labels)) % 5 == 4
+    # Every fifth row of each language, so that the first ones of a rare language are fitted.
+    apart = np.zeros(len(labels), bool)
+    for k in range(len(languages)):
+        apart[np.flatnonzero(labels == k)[4::5]] = True
     fit = [r for r, a in zip(rows_, apart) if not a]
     model = LanguageModel(languages, idf, fit_weights(fit, labels[~apart], len(languages)))
     scores = np.array([w @ model.weights[at] for (at, w), a in zip(rows_, apart) if a])
