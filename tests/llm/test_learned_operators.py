@@ -34,6 +34,17 @@ def test_quality_of_held_out_documents(spark, sf001):
     assert found.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_quality_does_not_depend_on_neighbours(spark):
+    """Short made-up texts, scored alone and between others, some of which begin or end alike."""
+    r = random.Random(3)
+    texts = ["".join(r.choice("ab é") for _ in range(r.randint(0, 9))) for _ in range(300)] + ["a", "a", None, "", "a a"]
+    model = quality.QualityModel(np.random.default_rng(5).normal(size=1 << quality.BITS), 0.1)
+    score = lambda rows: spark.createDataFrame([(t,) for t in rows], "text string").coalesce(1).select("text", quality.quality_of(F.col("text"), model)).collect()
+    found = {}
+    for text, value in score(texts) + score(texts[::-1]) + score(r.sample(texts, len(texts))):
+        assert abs(found.setdefault(text, value) - value) < 1e-9
+
+
 def test_toxic_windows_are_found_in_new_texts():
     """The texts and their bad words, all forms of one stem, are made up for the test."""
     r = random.Random(2)

@@ -1,8 +1,8 @@
 """Quality classification with supervised subword embeddings.
 
 Every word and every character n-gram hashes to a bucket with a learned vector,
-and so does each pair of neighbouring words by whether both are the same; a text is the average of its vectors, and a softmax over a linear layer gives
-the class. Vectors and layer are trained together by stochastic gradient
+and so does each pair of neighbouring words by whether both are the same; a text
+is the average of its vectors, and a softmax over a linear layer gives the class. Vectors and layer are trained together by stochastic gradient
 descent on a bounded sample of labelled texts. Since the average is linear, a
 fitted model scores a text as the average of one number per bucket.
 """
@@ -36,11 +36,14 @@ def _buckets(chunk: tx.Chunk, hasher: tx.SpanHasher) -> list[tuple[np.ndarray, n
     words = (hasher.spans(starts, ends) >> np.uint64(64 - BITS)).astype(np.int64)
     again = np.full(len(words), FRESH_WORD)
     again[1:][words[1:] == words[:-1]] = REPEATED_WORD
+    again[firsts[firsts < len(again)]] = FRESH_WORD
     found = [(words, firsts), (again, firsts)]
     for n in ORDERS:
         grams = tx.ngrams(chunk.data, n, BITS)
-        # An n-gram that runs into the next text counts for the text in which it starts.
-        found.append((grams, np.minimum(chunk.offsets, len(grams))))
+        # An n-gram that runs into the next text belongs to neither.
+        at = np.arange(len(grams))
+        inside = at + n <= np.repeat(chunk.offsets[1:], np.diff(chunk.offsets))[: len(grams)]
+        found.append((grams[inside], np.searchsorted(at[inside], chunk.offsets)))
     return found
 
 
