@@ -15,6 +15,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _replaced(df: DataFrame, old: str | None) -> tuple[DataFrame, str]:
+    """``df`` written and read again, and its folder; ``old``, the folder of the turn before, goes once that is done."""
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "edges")
+    df.write.parquet(path)
+    if old:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(old)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is linked with, for every node of ``edges`` (``a``, ``b``) but the smallest.
 
@@ -23,7 +33,7 @@ def components(edges: DataFrame) -> DataFrame:
     of the graph, and no node's neighbours meet in one place.
     """
     pair = lambda a, b: (F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    edges = saved(edges.select(*pair(F.col("a"), F.col("b"))).where("a <> b").distinct(), "edges")
+    edges, path = _replaced(edges.select(*pair(F.col("a"), F.col("b"))).where("a <> b").distinct(), None)
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -32,7 +42,7 @@ def components(edges: DataFrame) -> DataFrame:
         edges = larger.select(F.col("v").alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
         smallest = edges.groupBy("a").agg(F.min("b").alias("least"))
         passed = edges.join(smallest, "a").select(*pair(F.col("b"), F.col("least"))).where("a <> b")
-        edges = saved(passed.unionByName(smallest.select("a", F.col("least").alias("b"))).distinct(), "edges")
+        edges, path = _replaced(passed.unionByName(smallest.select("a", F.col("least").alias("b"))).distinct(), path)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -40,6 +40,10 @@ BASE = 1.02
 LEAST_ESTIMATE = 0.55
 #: In a bucket of so many documents, all are candidates of each other.
 COMPLETE = 4
+#: Sets that share a shingle are compared in lists of about so many.
+LISTED = 512
+#: A pair is dropped at all shingles it shares but the first, as far as the first is among so many of both sets.
+REMEMBERED = 16
 #: Shingles are counted by so many bits of their hash to tell common ones from rare ones.
 COUNT_BITS = 18
 
@@ -177,22 +181,33 @@ def _alike_by_rare_shingles(texts: DataFrame) -> DataFrame:
             for i, s in enumerate(shingle_sets(batch.column(2))):
                 n = len(s)
                 first = s[np.lexsort((s, shared.value[(s >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]))][: n + 1 + -PERCENT * n // 100]
-                reach = (100 + PERCENT) * (n - np.arange(len(first))) // PERCENT - n
+                place = np.arange(len(first))
+                reach = (100 + PERCENT) * (n - place) // PERCENT - n
                 same = lambda x: pa.array(np.full(len(first), x, np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [same(batch.column(0)[i].as_py()), same(batch.column(1)[i].as_py()), same(n), pa.array(first.view(np.int64)), pa.array(reach, pa.int64())],
-                    ["id", "group", "n", "shingle", "reach"],
+                    [same(batch.column(0)[i].as_py()), same(batch.column(1)[i].as_py()), same(n), pa.array(first.view(np.int64)), pa.array(place, pa.int64()), pa.array(reach, pa.int64())],
+                    ["id", "group", "n", "shingle", "place", "reach"],
                 )
 
-    rare = saved(texts.select("id", "group", "text").mapInArrow(rarest, "id long, group long, n long, shingle long, reach long"), "rare-shingles")
+    columns = "id long, group long, n long, shingle long, place long, reach long"
+    rare = saved(texts.select("id", "group", "text").mapInArrow(rarest, columns), "rare-shingles")
     small = F.col("reach") >= F.col("n")
-    useful = rare.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(small).alias("small"))
-    rare = rare.join(useful.where((F.col("low") < F.col("high")) & F.col("small")), "shingle", "left_semi")
+    useful = rare.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("group").alias("low"), F.max("group").alias("high"), F.max(small).alias("small"))
+    rare = rare.join(useful.where((F.col("low") < F.col("high")) & F.col("small")).select("shingle", "sets"), "shingle")
+    earlier = Window.partitionBy("id").orderBy("place")
+    rare = rare.withColumn("turn", F.row_number().over(earlier)).withColumn(
+        "before", F.collect_list(F.when(F.col("turn") <= REMEMBERED, F.col("shingle"))).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    )
     # Sets of one group travel together, so that a large group is not compared with itself.
-    listed = lambda sets, name: sets.groupBy("shingle", F.col("group").alias(f"{name}_group")).agg(F.collect_list(F.struct("id", "n", "reach")).alias(name))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("sets") / LISTED))
+    listed = lambda sets, name: sets.groupBy("shingle", F.col("group").alias(f"{name}_group"), part.alias(f"{name}_part")).agg(
+        F.collect_list(F.struct("id", "n", "reach", "before")).alias(name)
+    )
     met = listed(rare.where(small), "x").join(listed(rare, "y"), "shingle").where("x_group <> y_group")
-    met = met.select(F.explode("x").alias("x"), "y").select("x", F.explode("y").alias("y"))
-    pairs = met.where("x.n <= y.n and y.n <= x.reach and x.n <= y.reach").select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    fits = lambda x, y: (x["n"] <= y["n"]) & (y["n"] <= x["reach"]) & (x["n"] <= y["reach"]) & ~F.arrays_overlap(x["before"], y["before"])
+    ends = lambda x, y: F.struct(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"))
+    of = lambda x: F.transform(F.filter("y", lambda y: fits(x, y)), lambda y: ends(x, y))
+    pairs = met.select(F.explode(F.flatten(F.transform("x", of))).alias("pair")).select("pair.*")
     return _alike_pairs(pairs.distinct(), texts)
 
 
