@@ -35,42 +35,89 @@ TERMS = 50
 BLOCK_TERMS = 1024
 BLOCK_SOURCES = 64
 
-#: Terms are counted in so many bytes of text at a time.
-CHUNK_BYTES = 1 << 23
+#: Words that may be frequent enough are marked in so many bits of their hash. Rare ones, which are most, are not counted by source.
+FILTER_BITS = 22
+#: Counts of so many chunks of text, of so many bytes each, are merged in memory.
+MERGED_CHUNKS = 16
+CHUNK_BYTES = 1 << 19
 
 BREAKS = np.zeros(256, bool)
 BREAKS[[*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of every term for each group of a batch."""
+def _words(texts: pa.Array, langs: np.ndarray, hasher: tx.SpanHasher) -> Iterator[tuple]:
+    """Per chunk of texts: its folded bytes, first and end byte of each word, the number of its text, and a hash of language and word."""
+    done = 0
+    for chunk in tx.chunks(texts, CHUNK_BYTES):
+        folded = tx.Chunk(tx.FOLD[chunk.data], chunk.offsets)
+        starts, ends, firsts = tx.word_spans(folded, BREAKS)
+        hasher.load(folded.data)
+        text = np.repeat(np.arange(done, done + len(chunk)), np.diff(firsts))
+        yield folded.data, starts, ends, text, tx.mix(hasher.spans(starts, ends) + langs[text])
+        done += len(chunk)
+
+
+def _counted(text: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct combination of ``keys``: the place of one of its words, their number, and the number of their texts."""
+    order = np.lexsort((text, *keys))
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([k[order[1:]] != k[order[:-1]] for k in keys])
+    new_text = new.copy()
+    new_text[1:] |= text[order[1:]] != text[order[:-1]]
+    edges = np.append(np.flatnonzero(new), len(order))
+    return order[edges[:-1]], np.diff(edges), np.diff(np.append(0, np.cumsum(new_text))[edges])
+
+
+def _added(words: list[np.ndarray], docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``words`` of several chunks with their documents added up."""
+    words, docs = np.concatenate(words), np.concatenate(docs)
+    order = np.argsort(words)
+    words = words[order]
+    firsts = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])
+    return words[firsts], np.add.reduceat(docs[order], firsts) if len(firsts) else docs
+
+
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word of a language, by its hash, the number of documents in the batch that hold it."""
     hasher = tx.SpanHasher()
     for batch in batches:
-        groups = np.unique(batch.column(0).to_numpy(zero_copy_only=False), return_inverse=True)
-        done, parts = 0, []
-        for chunk in tx.chunks(batch.column(1), CHUNK_BYTES):
-            folded = tx.Chunk(tx.FOLD[chunk.data], chunk.offsets)
-            starts, ends, firsts = tx.word_spans(folded, BREAKS)
-            hasher.load(folded.data)
-            terms, text = hasher.spans(starts, ends), np.repeat(np.arange(len(chunk)), np.diff(firsts))
-            group = groups[1][done + text]
-            order = np.lexsort((text, terms, group))
-            terms, text, group = terms[order], text[order], group[order]
-            new_term = np.ones(len(terms), bool)
-            new_term[1:] = (terms[1:] != terms[:-1]) | (group[1:] != group[:-1])
-            new_text = new_term.copy()
-            new_text[1:] |= text[1:] != text[:-1]
-            first = np.flatnonzero(new_term)
-            ends_at = np.append(first, len(terms))
-            texts = np.diff(np.append(0, np.cumsum(new_text))[ends_at])
-            data, word = folded.data.tobytes(), order[first]
-            words = [data[a:b] for a, b in zip(starts[word].tolist(), ends[word].tolist())]
-            parts.append(pa.table({"group": group[first], "term": pa.array(words, pa.binary()), "n": np.diff(ends_at), "docs": texts}))
-            done += len(chunk)
-        if parts:
-            found = pa.concat_tables(parts).group_by(["group", "term"]).aggregate([("n", "sum"), ("docs", "sum")])
-            columns = [pa.array(groups[0][found["group"].to_numpy()]), found["term"].combine_chunks().cast(pa.string()), found["n_sum"].combine_chunks(), found["docs_sum"].combine_chunks()]
-            yield pa.RecordBatch.from_arrays(columns, ["group", "term", "n", "docs"])
+        words, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+        for *_, text, word in _words(batch.column(1), batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64), hasher):
+            first, _, n = _counted(text, word)
+            words.append(word[first])
+            docs.append(n.astype(np.int32))
+            if len(words) > MERGED_CHUNKS:
+                words, docs = ([x] for x in _added(words, docs))
+        words, docs = _added(words, docs)
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(docs.astype(np.int64))], ["word", "docs"])
+
+
+def _term_counts(frequent):
+    """Occurrences and documents of the ``frequent`` words in each group of a batch."""
+
+    def merged(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        found = pa.concat_tables(parts).group_by(["group", "term"]).aggregate([("n", "sum"), ("docs", "sum")]).combine_chunks()
+        return found.set_column(1, "term", found["term"].cast(pa.string())).rename_columns(["group", "term", "n", "docs"]).to_batches()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = tx.SpanHasher()
+        for batch in batches:
+            langs, groups = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
+            parts = []
+            for data, starts, ends, text, word in _words(batch.column(1), langs.view(np.uint64), hasher):
+                chosen = np.flatnonzero(frequent.value[(word >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+                text, word = text[chosen], word[chosen]
+                first, n, docs = _counted(text, word, groups[text])
+                data, at = data.tobytes(), chosen[first]
+                terms = [data[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+                parts.append(pa.table({"group": groups[text[first]], "term": pa.array(terms, pa.binary()), "n": n, "docs": docs}))
+                if len(parts) == MERGED_CHUNKS:
+                    yield from merged(parts)
+                    parts = []
+            if parts:
+                yield from merged(parts)
+
+    return count
 
 
 def _share(n: Column, total: Column, kept: Column) -> Column:
@@ -147,7 +194,12 @@ def audit_sources(
     name = lambda c: F.coalesce(docs[c].cast("string"), F.lit(""))
     own = docs.select(name(lang).alias("lang"), name(source).alias("source"), docs[text].alias("text")).withColumn("group", F.xxhash64("lang", "source"))
     groups = saved(own.select("group", "lang", "source").distinct(), "groups")
-    counts = own.select("group", "text").mapInArrow(_term_counts, "group long, term string, n long, docs long")
+    own = own.select(F.xxhash64("lang").alias("lang"), "text", "group")
+    held = own.select("lang", "text").mapInArrow(_document_counts, "word long, docs long").groupBy("word").agg(F.sum("docs").alias("docs"))
+    frequent = np.zeros(1 << FILTER_BITS, bool)
+    slot = F.shiftrightunsigned("word", 64 - FILTER_BITS)
+    frequent[held.where(F.col("docs") >= least).select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    counts = own.mapInArrow(_term_counts(docs.sparkSession.sparkContext.broadcast(frequent)), "group long, term string, n long, docs long")
     counts = saved(counts.groupBy("group", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
     counts = counts.join(groups.select("group", "lang"), "group")
     kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("everywhere"), F.sum("docs").alias("docs")).where(F.col("docs") >= least).drop("docs")
