@@ -102,7 +102,10 @@ class WordTokenizer:
 
 
 def worker_tokenizer(path: str) -> WordTokenizer:
-    """This process's tokenizer for a file: a worker serves many tasks and keeps the words it knows."""
+    """This process's tokenizer for a file, which a worker keeps for its next tasks.
+
+    A task clears ``known`` at its end: the words would take memory from whatever the worker does next.
+    """
     kept = sys.modules.setdefault("tidemark_tokenizers", ModuleType("tidemark_tokenizers")).__dict__
     if path not in kept:
         kept[path] = WordTokenizer(path)
@@ -281,6 +284,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, text: str = "text", key
                     if tokens >= BLOCK_TOKENS:
                         yield flush()
                         tokens = 0
+        tokenizer.known.clear()
         yield flush()
         yield emit(packer.close())
 

@@ -28,6 +28,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
         tokenizer = worker_tokenizer(tokenizer_path)
         for texts in batches:
             yield pa.array([len(ids) for a in range(0, len(texts), 500) for ids in tokenizer.encode(texts.slice(a, 500).to_pylist())], pa.int64())
+        tokenizer.known.clear()
 
     return F.arrow_udf(count, "long")(text)
 
