@@ -6,10 +6,14 @@ import os
 
 from pyspark.sql import functions as F
 
-from small_tables import ACCOUNTS, ACCOUNTS_SCHEMA, LOG, LOG_SCHEMA
+from small_tables import ACCOUNTS, ACCOUNTS_SCHEMA, LOG, LOG_SCHEMA, frames
 from test_streaming import publish, source_over
 from tidemark.operators.cursors import CursorStore
+from tidemark.operators.netting import read_changes
+from tidemark.operators.replica import ReplicaTable
+from tidemark.operators.settings import FeedSettings
 from tidemark.streaming.feed import parquet_batch_sink, read_parquet_sink
+from tidemark.streaming.replicas import replay_into_replica
 
 
 def test_rows_of_a_failed_attempt_are_not_read(spark, scratch):
@@ -31,3 +35,29 @@ def test_a_snapshot_left_by_a_crash_does_not_block_commits(spark, scratch):
     commit.write.parquet(os.path.join(scratch, "latest", f"{2:012d}"))
     assert store.commit(commit.withColumn("last_version", F.lit(9).cast("long"))).collect()[0]["last_version"] == 9
     assert store.latest().count() == 1
+
+
+def test_a_half_written_replica_batch_does_not_count(spark, scratch):
+    log, accounts = frames(spark)
+    table = ReplicaTable(spark, scratch, "id", accounts.columns)
+    table.create(accounts.where("id = 7"), 0)
+    changes = read_changes(log, accounts, "id", start=0)
+    changes.select(F.lit(0).alias("_version"), F.lit("U").alias("_op"), *accounts.columns).write.parquet(os.path.join(scratch, "delta-dead"))
+    assert table.cursor() == 0 and table.read().count() == 1
+    table.apply(changes, 7)
+    table.apply(changes.limit(0), 7)
+    assert table.cursor() == 7
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(table.read()) == rows(accounts) == rows(table.compact())
+
+
+def test_a_replayed_replica_goes_on_after_its_last_batch(spark, scratch):
+    publish(spark, scratch, [r for r in LOG if r[0] <= 3], LOG_SCHEMA, "log")
+    publish(spark, scratch, ACCOUNTS, ACCOUNTS_SCHEMA, "table")
+    source, settings, folder = source_over(spark, scratch), FeedSettings("accounts", ["id"], 2, None, True), os.path.join(scratch, "replica")
+    start = spark.createDataFrame(ACCOUNTS, ACCOUNTS_SCHEMA).where("id = 7")
+    replay_into_replica(spark, source, settings, start, 0, folder)
+    assert ReplicaTable(spark, folder, "id", start.columns).cursor() == 3
+    publish(spark, scratch, [r for r in LOG if r[0] > 3], LOG_SCHEMA, "log")
+    again = replay_into_replica(spark, source, settings, start.limit(0), 0, folder)
+    assert sorted(map(str, again.collect())) == sorted(map(str, spark.createDataFrame(ACCOUNTS, ACCOUNTS_SCHEMA).collect()))

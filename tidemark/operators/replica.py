@@ -9,17 +9,19 @@ batches in version order, converges to the source.
 minus every changed key, plus the I and U rows, one shuffle on the key.
 
 :class:`ReplicaTable` keeps a replica as parquet that accepts one batch at a
-time. A base snapshot is written once; each applied batch becomes a delta
-folder named by its end version, written in a job the size of the batch.
-The replica is read by merging: for each key the delta row of the highest
-version wins over older deltas and over the base. The cursor is the highest
-delta folder, so a restart continues after the last committed batch.
+time. A base snapshot is written once; each applied batch becomes a delta,
+written in a job the size of the batch. A snapshot or delta counts once it is
+recorded in the table of commits, so whatever a crash leaves half-written is
+neither read nor in the way, and a restart continues after the last batch that
+was recorded. The replica is read by merging: for each key the delta row of the
+highest version wins over older deltas and over the base.
 :meth:`ReplicaTable.compact` folds the deltas into a new base.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -51,92 +53,75 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str] | str) -> DataFrame:
 
 
 class ReplicaTable:
-    """A replica stored under ``path`` as a base snapshot plus per-batch deltas."""
+    """A replica stored under ``path`` as a base snapshot plus per-batch deltas, for one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] | str, columns: Sequence[str]):
         self.spark = spark
         self.path = path
         self.keys = keys_list(keys)
         self.columns = list(columns)
-        self._schema = None
-
-    def _base(self, generation: int) -> str:
-        return os.path.join(self.path, "base", f"{generation:012d}")
-
-    @property
-    def _deltas(self) -> str:
-        return os.path.join(self.path, "deltas")
 
     @property
-    def _cursors(self) -> str:
-        return os.path.join(self.path, "cursor")
+    def _commits(self) -> str:
+        return os.path.join(self.path, "commits")
 
-    def _meta(self) -> DataFrame | None:
+    def _state(self) -> tuple[int, int | None, str | None, list[str]]:
+        """The current snapshot's number, the cursor, the snapshot's folder, and the folders of the deltas since."""
         try:
-            return self.spark.read.schema("generation long, cursor long").parquet(self._cursors)
+            commits = self.spark.read.schema("generation long, cursor long, base boolean, folder string").parquet(self._commits)
         except AnalysisException:
-            return None
-
-    def _state(self) -> tuple[int, int | None]:
-        meta = self._meta()
-        if meta is None:
-            return 0, None
-        r = meta.agg(F.max("generation").alias("g"), F.max_by("cursor", "generation").alias("c")).collect()[0]
-        return (int(r["g"]), None if r["c"] is None else int(r["c"])) if r["g"] is not None else (0, None)
+            return 0, None, None, []
+        # One row per batch since the last compaction.
+        newest = commits.agg(F.max("generation").alias("generation"))
+        rows = commits.join(F.broadcast(newest), "generation").collect()
+        if not rows:
+            return 0, None, None, []
+        base = next(os.path.join(self.path, r["folder"]) for r in rows if r["base"])
+        deltas = [os.path.join(self.path, r["folder"]) for r in rows if not r["base"]]
+        return rows[0]["generation"], max(r["cursor"] for r in rows), base, deltas
+
+    def _commit(self, rows: DataFrame, generation: int, cursor: int, base: bool) -> None:
+        """Write ``rows`` under a name of their own, then record them."""
+        folder = f"{'base' if base else 'delta'}-{uuid.uuid4().hex}"
+        rows.write.parquet(os.path.join(self.path, folder))
+        record = self.spark.createDataFrame([(generation, cursor, base, folder)], "generation long, cursor long, base boolean, folder string")
+        record.coalesce(1).write.mode("append").parquet(self._commits)
 
     def create(self, rows: DataFrame, cursor: int) -> None:
         """Write the initial snapshot, current as of ``cursor``."""
-        rows.select(*self.columns).write.mode("errorifexists").parquet(self._base(1))
-        self._schema = rows.select(*self.columns).schema
-        self._commit(1, cursor)
-
-    def _commit(self, generation: int, cursor: int) -> None:
-        self.spark.createDataFrame([(generation, cursor)], "generation long, cursor long").coalesce(1).write.mode(
-            "append"
-        ).parquet(self._cursors)
+        if self.cursor() is not None:
+            raise ValueError(f"{self.path} already holds a replica")
+        self._commit(rows.select(*self.columns), 1, cursor, base=True)
 
     def cursor(self) -> int | None:
-        """The version the replica is current as of: the last applied batch, or the snapshot's."""
-        generation, base_cursor = self._state()
-        try:
-            d = self.spark.read.parquet(self._deltas).agg(F.max("applied_end")).collect()[0][0]
-        except AnalysisException:
-            d = None
-        values = [v for v in (base_cursor, d) if v is not None]
-        return max(values) if values else None
+        """The version the replica is current as of: the last recorded batch, or the snapshot's. None before :meth:`create`."""
+        return self._state()[1]
 
     def apply(self, changes: DataFrame, batch_end: int) -> None:
-        """Commit one batch of change rows as a delta; a batch already committed is skipped."""
-        folder = os.path.join(self._deltas, f"applied_end={batch_end}")
-        try:
-            self.spark.read.text(os.path.join(folder, "_SUCCESS"))
-            return
-        except AnalysisException:
-            pass
-        delta = changes.select(F.col(VERSION).alias("_version"), F.col(OP).alias("_op"), *self.columns)
-        delta.write.mode("append").parquet(folder)
+        """Commit one batch of change rows as a delta; a batch that the replica already holds is skipped."""
+        generation, cursor, _, _ = self._state()
+        if cursor is None:
+            raise ValueError(f"{self.path} holds no replica yet")
+        if batch_end > cursor:
+            delta = changes.select(F.col(VERSION).alias("_version"), F.col(OP).alias("_op"), *self.columns)
+            self._commit(delta, generation, batch_end, base=False)
 
     def read(self) -> DataFrame:
         """The replica now: base rows without a delta, plus each key's newest delta if not a delete."""
-        generation, base_cursor = self._state()
-        base = self.spark.read.parquet(self._base(generation))
-        try:
-            deltas = self.spark.read.parquet(self._deltas)
-            if base_cursor is not None:
-                deltas = deltas.where(F.col("applied_end") > F.lit(base_cursor))
-        except AnalysisException:
-            return base.select(*self.columns)
-        newest = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.col("_version").desc(), F.col("applied_end").desc()))
-        last = deltas.withColumn("_n", newest).where(F.col("_n") == 1)
-        kept = base.join(last.select(*self.keys), on=self.keys, how="left_anti")
+        _, _, folder, deltas = self._state()
+        if folder is None:
+            raise ValueError(f"{self.path} holds no replica yet")
+        base = self.spark.read.parquet(folder).select(*self.columns)
+        if not deltas:
+            return base
+        newest = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.col("_version").desc()))
+        last = self.spark.read.parquet(*deltas).withColumn("_n", newest).where(F.col("_n") == 1)
+        kept = base.join(last.select(*self.keys), on=self.keys, how="left_anti").select(*self.columns)
         live = last.where(F.col("_op") != F.lit(DELETE)).select(*self.columns)
         return kept.unionByName(live)
 
     def compact(self) -> DataFrame:
         """Fold all deltas into a new base snapshot and return it."""
-        generation, _ = self._state()
-        cursor = self.cursor()
-        merged = self.read()
-        merged.write.mode("errorifexists").parquet(self._base(generation + 1))
-        self._commit(generation + 1, cursor if cursor is not None else 0)
-        return self.spark.read.parquet(self._base(generation + 1))
+        generation, cursor, _, _ = self._state()
+        self._commit(self.read(), generation + 1, cursor, base=True)
+        return self.read()

@@ -37,23 +37,25 @@ def upsert_into_replica(spark: SparkSession, source: FeedSource, replica: DataFr
     return table.compact()
 
 
-def replay_into_replica(spark: SparkSession, source: FeedSource, settings: FeedSettings, replica: DataFrame, cursor: int) -> DataFrame:
+def replay_into_replica(
+    spark: SparkSession, source: FeedSource, settings: FeedSettings, replica: DataFrame, cursor: int, folder: str | None = None
+) -> DataFrame:
     """Apply the feed batch by batch, in version order, committing replica and cursor after each.
 
-    The feed is landed from ``cursor``; the replica keeps one delta per
-    batch, so a restart continues after the last committed one.
+    ``folder`` keeps the replica between calls. If it holds one already, that one
+    goes on after its last committed batch, and ``replica`` and ``cursor`` only
+    matter for the first call. Without a folder each call starts anew.
     """
-    base = fresh_dir(spark, f"{source.name}-replay")
-    feed_dir = os.path.join(base, "feed")
-    drain(source, feed_dir, max_changes=settings.max_changes, start=cursor, floor=settings.floor)
-    table = ReplicaTable(spark, os.path.join(base, "replica"), source.keys, replica.columns)
-    table.create(replica, cursor)
+    table = ReplicaTable(spark, folder or fresh_dir(spark, f"{source.name}-replica"), source.keys, replica.columns)
+    if table.cursor() is None:
+        table.create(replica, cursor)
+    # The replica alone knows how far it is, so the feed is landed anew from there.
+    landed = fresh_dir(spark, f"{source.name}-replay")
+    feed_dir = os.path.join(landed, "feed")
+    drain(source, feed_dir, max_changes=settings.max_changes, start=table.cursor(), floor=settings.floor)
 
     def apply(rows: DataFrame, batch_start: int, batch_end: int) -> None:
-        done = table.cursor()
-        if done is not None and batch_end <= done:
-            return
         table.apply(rows, batch_end)
 
-    deliver_batches(spark, feed_dir, source, apply, os.path.join(base, "checkpoint"), refresh=True)
+    deliver_batches(spark, feed_dir, source, apply, os.path.join(landed, "checkpoint"), refresh=True)
     return table.read()
