@@ -116,8 +116,10 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", reach
         .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("secrets"))
     )
     # The hash is worked out before the join, so that texts travel only if they are asked for.
-    own = docs.select(*[docs[c] for c in docs.columns], F.xxhash64(docs[text]).alias("_copy"))
-    joined = own.join(spans, own[key].eqNullSafe(spans["key"]) & (own["_copy"] == spans["copy"]), "left")
+    # No column of the input has so long a name.
+    hashed = "_" * (1 + max(map(len, docs.columns)))
+    own = docs.select(*[docs[c] for c in docs.columns], F.xxhash64(docs[text]).alias(hashed))
+    joined = own.join(spans, own[key].eqNullSafe(spans["key"]) & (own[hashed] == spans["copy"]), "left")
     return joined.select(
         *[own[c] for c in docs.columns], F.coalesce("secrets", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")).alias("secrets")
     )
