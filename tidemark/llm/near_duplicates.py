@@ -124,33 +124,44 @@ def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
-def _end(table: DataFrame, columns: tuple[str, ...], name: str) -> DataFrame:
-    return table.select(*[F.col(c).alias(f"{name}_{c}" if c != "id" else name) for c in ("id", *columns)])
+def _with_ends(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` with the columns that ``table`` holds for ``a`` and for ``b``. Rows of other ids are left out before anything moves."""
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    needed = table.join(ids, "id", "left_semi")
+    end = lambda name: needed.select(F.col("id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+    return pairs.join(end("a"), "a").join(end("b"), "b")
 
 
 def _alike_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full sets are alike."""
-    full = pairs.join(_end(texts, ("text",), "a"), "a").join(_end(texts, ("text",), "b"), "b")
+    full = _with_ends(saved(pairs, "likely-pairs"), texts, "text")
     return full.where(F.arrow_udf(_alike, "boolean")("a_text", "b_text")).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose sketches may be alike and whose full sets are."""
-    known = pairs.join(_end(sketches, ("n", "bands"), "a"), "a").join(_end(sketches, ("n", "bands"), "b"), "b")
+    known = _with_ends(saved(pairs, "tried-pairs"), sketches, "n", "bands")
     likely = known.where(F.arrow_udf(_estimate, "double")("a_bands", "b_bands", "a_n", "b_n") >= LEAST_ESTIMATE).select("a", "b")
     return _alike_pairs(likely, texts)
 
 
-def _by_band(lead: DataFrame, *others: str) -> DataFrame:
-    return lead.select("id", *others, F.posexplode("bands").alias("band", "value"))
+def _beside(lead: DataFrame) -> DataFrame:
+    """Each document in each bucket that it shares: the bucket's size, and the ids of its neighbours and of the bucket's first."""
+    dealt = lead.select("id", "bands", F.posexplode("bands").alias("band", "value")).select(
+        "id", "band", "value", F.get("bands", (F.col("band") + 1) % BANDS).alias("next")
+    )
+    whole = Window.partitionBy("band", "value")
+    bucket = whole.orderBy("next", "id")
+    beside = F.array(F.lag("id", 1).over(bucket), F.lag("id", 2).over(bucket), F.first("id").over(bucket))
+    return dealt.select("id", "band", "value", beside.alias("beside"), F.count("*").over(whole).alias("size")).where("size > 1")
 
 
-def _crowded(lead: DataFrame, groups: DataFrame) -> DataFrame:
+def _crowded(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """``id`` and ``group`` of the documents in buckets that hold several groups and were not searched in full."""
-    placed = lead.join(groups, lead["id"] == groups["node"], "left").select("id", "bands", F.coalesce("component", "id").alias("group"))
-    dealt = _by_band(placed, "group")
-    buckets = dealt.groupBy("band", "value").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
-    return dealt.join(buckets.where((F.col("size") > COMPLETE) & (F.col("low") < F.col("high"))), ["band", "value"], "left_semi").select("id", "group").distinct()
+    large = buckets.where(F.col("size") > COMPLETE)
+    dealt = large.join(groups, large["id"] == groups["node"], "left").select("id", "band", "value", F.coalesce("component", "id").alias("group"))
+    mixed = dealt.groupBy("band", "value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return dealt.join(mixed, ["band", "value"], "left_semi").select("id", "group").distinct()
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,17 +205,21 @@ def _alike_by_rare_shingles(texts: DataFrame) -> DataFrame:
     small = F.col("reach") >= F.col("n")
     useful = rare.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("group").alias("low"), F.max("group").alias("high"), F.max(small).alias("small"))
     rare = rare.join(useful.where((F.col("low") < F.col("high")) & F.col("small")).select("shingle", "sets"), "shingle")
+    rare = rare.withColumn("own", F.count("*").over(Window.partitionBy("shingle", "group")))
     earlier = Window.partitionBy("id").orderBy("place")
     rare = rare.withColumn("turn", F.row_number().over(earlier)).withColumn(
         "before", F.collect_list(F.when(F.col("turn") <= REMEMBERED, F.col("shingle"))).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     )
-    # Sets of one group travel together, so that a large group is not compared with itself.
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("sets") / LISTED))
-    listed = lambda sets, name: sets.groupBy("shingle", F.col("group").alias(f"{name}_group"), part.alias(f"{name}_part")).agg(
-        F.collect_list(F.struct("id", "n", "reach", "before")).alias(name)
+    # A large group has lists of its own, so that it is not compared with itself; small groups share theirs.
+    large = F.col("own") > LISTED
+    deal = lambda by, size: F.pmod(F.xxhash64(by), F.ceil(F.col(size) / LISTED))
+    listed = lambda sets, name: sets.groupBy(
+        "shingle", F.when(large, F.col("group")).alias(f"{name}_group"), F.when(large, deal("id", "own")).otherwise(deal("group", "sets")).alias(f"{name}_part")
+    ).agg(F.collect_list(F.struct("id", "group", "n", "reach", "before")).alias(name))
+    met = listed(rare.where(small), "x").join(listed(rare, "y"), "shingle").where("x_group is null or y_group is null or x_group <> y_group")
+    fits = lambda x, y: (
+        (x["group"] != y["group"]) & (x["n"] <= y["n"]) & (y["n"] <= x["reach"]) & (x["n"] <= y["reach"]) & ~F.arrays_overlap(x["before"], y["before"])
     )
-    met = listed(rare.where(small), "x").join(listed(rare, "y"), "shingle").where("x_group <> y_group")
-    fits = lambda x, y: (x["n"] <= y["n"]) & (y["n"] <= x["reach"]) & (x["n"] <= y["reach"]) & ~F.arrays_overlap(x["before"], y["before"])
     ends = lambda x, y: F.struct(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"))
     of = lambda x: F.transform(F.filter("y", lambda y: fits(x, y)), lambda y: ends(x, y))
     pairs = met.select(F.explode(F.flatten(F.transform("x", of))).alias("pair")).select("pair.*")
@@ -226,12 +241,8 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     lead = some.join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     lead = saved(lead.select("id", "n", "bands"), "classes")
 
-    dealt = lead.select("id", "bands", F.posexplode("bands").alias("band", "value")).select(
-        "id", "band", "value", F.get("bands", (F.col("band") + 1) % BANDS).alias("next")
-    )
-    bucket = Window.partitionBy("band", "value").orderBy("next", "id")
-    beside = dealt.select("id", F.array(F.lag("id", 1).over(bucket), F.lag("id", 2).over(bucket), F.first("id").over(bucket)).alias("beside"))
-    near = beside.select(F.col("id").alias("x"), F.explode("beside").alias("y")).where("x <> y")
+    buckets = saved(_beside(lead), "buckets")
+    near = buckets.select(F.col("id").alias("x"), F.explode("beside").alias("y")).where("x <> y")
     pairs = saved(
         near.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).groupBy("a", "b").agg(F.count("*").alias("bands")), "pairs"
     )
@@ -249,7 +260,7 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     same = members.where(F.col("id") != F.col("class")).select(F.col("class").alias("a"), F.col("id").alias("b"))
     groups = components(links.unionByName(same))
-    crowded = saved(texts.join(_crowded(lead, groups), "id"), "crowded")
+    crowded = saved(texts.join(_crowded(buckets, groups), "id"), "crowded")
     if not crowded.isEmpty():
         links = saved(_alike_by_rare_shingles(crowded), "links")
         if not links.isEmpty():
