@@ -18,6 +18,7 @@ Strings are compared by 64-bit hashes.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,13 +33,34 @@ from tidemark.llm.components import saved
 LENGTH = 100
 LEAD = 50
 
-_ROW = "lead long, same long, doc long, start long, last long"
+#: A place is one number: 22 bits of a checksum of the text, 31 of the first string's start, 10 of how many more start after it.
+MORE_BITS, START_BITS, TEXT_BITS = 10, 31, 22
+
+_ROW = "lead long, same long, doc long, place long"
+_NAMES = ["lead", "same", "doc", "place"]
 
 
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.astype(np.uint64).view(np.int64), pa.int64())
 
 
+def _text_code(data: bytes | np.ndarray) -> int:
+    return (zlib.crc32(data) & ((1 << TEXT_BITS) - 1)) << (START_BITS + MORE_BITS)
+
+
+def _places(codes: np.ndarray | int, start: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return codes | start << MORE_BITS | last - start
+
+
+def _stretches(places: list[int] | None, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First and last string start of the ``places`` that lie in the text ``data``, not in another one of the same key."""
+    found = np.array(places or (), np.int64)
+    if len(found):
+        found = found[found >> (START_BITS + MORE_BITS) == _text_code(data) >> (START_BITS + MORE_BITS)]
+    start = found >> MORE_BITS & ((1 << START_BITS) - 1)
+    return start, start + (found & ((1 << MORE_BITS) - 1))
+
+
 def marked_suffixes(chunk: tx.Chunk, hasher: tx.SpanHasher, length: int, lead: int) -> tuple[np.ndarray, ...]:
     """For each mark: hash of its leading bytes, hash of its surroundings, text number, first and last string start.
 
@@ -75,10 +97,9 @@ def _marks(length: int, lead: int):
             docs, at = batch.column(0).to_numpy(zero_copy_only=False), 0
             for chunk in tx.chunks(batch.column(1)):
                 leads, same, text, low, high = marked_suffixes(chunk, hasher, length, lead)
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(leads), _signed(same), pa.array(docs[at + text], pa.int64()), pa.array(low), pa.array(high)],
-                    ["lead", "same", "doc", "start", "last"],
-                )
+                codes = np.array([_text_code(chunk.data[a:b]) for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:])], np.int64)
+                places = _places(codes[text], low, high)
+                yield pa.RecordBatch.from_arrays([_signed(leads), _signed(same), pa.array(docs[at + text], pa.int64()), pa.array(places)], _NAMES)
                 at += len(chunk)
 
     return find
@@ -88,14 +109,14 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Over one sorted range: ``state`` 1 for rows equal to an earlier one, 0 for first ones whose lead is not theirs alone.
 
     What a batch or range cannot decide counts as 0. The first and last rows of
-    the range come once more, with states 2 and 3.
+    the range come once more, with states 2 and 3, and only these with their hashes.
     """
     part, held, tail = TaskContext.get().partitionId(), None, None
-    names = ["lead", "same", "doc", "start", "last"]
 
     def out(columns: list[np.ndarray], state: np.ndarray) -> pa.RecordBatch:
-        arrays = [pa.array(c, pa.int64()) for c in (*columns, state, np.full(len(state), part))]
-        return pa.RecordBatch.from_arrays(arrays, [*names, "state", "part"])
+        hashes = [pa.array(c, pa.int64(), mask=state < 2) for c in columns[:2]]
+        others = [pa.array(c, pa.int64()) for c in (*columns[2:], state, np.full(len(state), part))]
+        return pa.RecordBatch.from_arrays([*hashes, *others], [*_NAMES, "state", "part"])
 
     for batch in batches:
         if not batch.num_rows:
@@ -104,13 +125,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held is None:
             yield out([c[:1] for c in columns], np.array([2]))
         joined = [np.concatenate([[h], c]) for h, c in zip(held, columns)] if held else columns
-        lead, same, doc, start, _ = joined
+        lead, same, doc, place = joined
         new_lead = np.ones(len(lead), bool)
         new_lead[1:] = lead[1:] != lead[:-1]
         new_same = new_lead.copy()
         new_same[1:] |= same[1:] != same[:-1]
         first = np.maximum.accumulate(np.where(new_same, np.arange(len(lead)), 0))
-        again = (doc != doc[first]) | (start != start[first])
+        again = (doc != doc[first]) | (place != place[first])
         group = np.cumsum(new_lead) - 1
         kinds = np.bincount(group, weights=new_same)
         kinds[[0, -1]] = 2
@@ -127,8 +148,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def sorted_repeats(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` dealt out in ranges by sampled splitters, sorted and scanned."""
-    order = ["lead", "same", "doc", "start"]
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*_NAMES).sortWithinPartitions(*_NAMES)
     return saved(ranges.mapInArrow(_scan, f"{_ROW}, state long, part long"), name)
 
 
@@ -137,8 +157,9 @@ def _across_ranges(scanned: DataFrame) -> DataFrame:
     ends = scanned.where("state >= 2")
     before = Window.orderBy("part", "state")
     lag = lambda c: F.lag(c).over(before)
-    looked = ends.withColumn("again", (lag("same") == F.col("same")) & ((lag("doc") != F.col("doc")) | (lag("start") != F.col("start"))))
-    return looked.where("state = 2 and again").select("doc", "start", "last")
+    equal = lambda c: lag(c) == F.col(c)
+    looked = ends.withColumn("again", equal("lead") & equal("same") & ~(equal("doc") & equal("place")))
+    return looked.where("state = 2 and again").select("doc", "place")
 
 
 def _strings(length: int):
@@ -148,15 +169,16 @@ def _strings(length: int):
         hasher = tx.SpanHasher()
         for batch in batches:
             for doc, text, parts in zip(batch.column(0), batch.column(1), batch.column(2)):
-                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-                hasher.load(data)
-                at = np.unique(np.concatenate([np.arange(p["start"], p["last"] + 1) for p in parts.as_py()]))
-                at = at[at + length <= len(data)]
+                data = (text.as_py() or "").encode()
+                first, last = _stretches(parts.as_py(), data)
+                if not len(first):
+                    continue
+                hasher.load(np.frombuffer(data, np.uint8))
+                at = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)]))
                 same = _signed(hasher.spans(at, at + length))
-                yield pa.RecordBatch.from_arrays(
-                    [same, same, pa.array(np.full(len(at), doc.as_py()), pa.int64()), pa.array(at), pa.array(at)],
-                    ["lead", "same", "doc", "start", "last"],
-                )
+                none = pa.array(np.zeros(len(at), np.int64))
+                places = _places(_text_code(data), at, at)
+                yield pa.RecordBatch.from_arrays([same, none, pa.array(np.full(len(at), doc.as_py()), pa.int64()), pa.array(places)], _NAMES)
 
     return find
 
@@ -167,9 +189,9 @@ def _cut(length: int, keep_text: bool):
         for text, own in zip(texts.to_pylist(), parts.to_pylist()):
             data = (text or "").encode()
             gone = np.zeros(len(data) + 1, np.int64)
-            for p in own or ():
-                gone[p["start"]] += 1
-                gone[min(p["last"] + length, len(data))] -= 1
+            first, last = _stretches(own, data)
+            np.add.at(gone, first, 1)
+            np.subtract.at(gone, last + length, 1)
             gone = np.cumsum(gone)[:-1] > 0
             kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
@@ -187,19 +209,22 @@ def remove_repeated_text(
     """For each row its ``doc_id`` and a struct ``cut``: sizes, number of removed runs, and hash and bytes of what is kept.
 
     A NULL text counts as empty. Rows that share a key and text do not count as
-    repeats of each other. Texts shorter than ``length`` lose nothing. Rows with a
+    repeats of each other; with different texts they are documents of their own,
+    in an order set by their texts. Texts shorter than ``length`` lose nothing. Rows with a
     NULL key stay whole and remove nothing elsewhere. What is kept is bytes, as a
     run may end within a character.
     """
+    if length - lead >= 1 << MORE_BITS:
+        raise ValueError(f"length may exceed lead by less than {1 << MORE_BITS}")
     own = docs.select(docs[key].cast("long").alias("doc"), docs[text].alias("text"))
     known = own.where("doc is not null")
     marks = sorted_repeats(known.mapInArrow(_marks(length, lead), _ROW), "marks")
-    gather = lambda rows: rows.groupBy("doc").agg(F.collect_list(F.struct("start", "last")).alias("parts"))
+    gather = lambda rows: rows.groupBy("doc").agg(F.collect_list("place").alias("parts"))
     open_ = gather(marks.where("state = 0 or state = 2"))
     strings = known.join(open_, "doc").select("doc", "text", "parts").mapInArrow(_strings(length), _ROW)
     single = sorted_repeats(strings, "strings")
-    repeats = marks.where("state = 1").select("doc", "start", "last")
-    repeats = repeats.unionByName(single.where("state = 1").select("doc", "start", "last")).unionByName(_across_ranges(single))
+    repeats = marks.where("state = 1").select("doc", "place")
+    repeats = repeats.unionByName(single.where("state = 1").select("doc", "place")).unionByName(_across_ranges(single))
     parts = gather(repeats).withColumnRenamed("doc", "at")
     done = own.join(parts, own["doc"] == parts["at"], "left")
     kind = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
