@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from small_tables import ACCOUNTS, ACCOUNTS_SCHEMA, LOG, LOG_SCHEMA, frames
@@ -61,3 +62,25 @@ def test_a_replayed_replica_goes_on_after_its_last_batch(spark, scratch):
     publish(spark, scratch, [r for r in LOG if r[0] > 3], LOG_SCHEMA, "log")
     again = replay_into_replica(spark, source, settings, start.limit(0), 0, folder)
     assert sorted(map(str, again.collect())) == sorted(map(str, spark.createDataFrame(ACCOUNTS, ACCOUNTS_SCHEMA).collect()))
+
+
+def test_a_run_cut_short_leaves_the_replica_at_its_last_committed_batch(spark, scratch, monkeypatch):
+    log, accounts = frames(spark)
+    changes = read_changes(log, accounts, "id", start=0).withColumn("batch_end", F.expr("case when SYS_CHANGE_VERSION <= 3 then 3 when SYS_CHANGE_VERSION <= 5 then 5 else 7 end"))
+    table = ReplicaTable(spark, scratch, "id", accounts.columns)
+    table.create(accounts.where("id = 7"), 0)
+    commit = table._commit_batch
+
+    def dies_at_five(generation, folder, end):
+        if end == 5:
+            raise RuntimeError("made-up crash for the test")
+        commit(generation, folder, end)
+
+    monkeypatch.setattr(table, "_commit_batch", dies_at_five)
+    with pytest.raises(RuntimeError):
+        table.apply_run(changes, [3, 5, 7])
+    again = ReplicaTable(spark, scratch, "id", accounts.columns)
+    assert again.cursor() == 3 and sorted(r["id"] for r in again.read().collect()) == [1, 5, 7]
+    again.apply_run(changes, [3, 5, 7])
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert again.cursor() == 7 and rows(again.read()) == rows(accounts) == rows(again.compact())

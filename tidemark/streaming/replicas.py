@@ -9,6 +9,8 @@ continues after the last committed one.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,20 @@ def upsert_into_replica(spark: SparkSession, source: FeedSource, replica: DataFr
     return table.compact()
 
 
+class _ReplicaSink:
+    """Hands runs of batches to a replica, which commits each batch."""
+
+    def __init__(self, table: ReplicaTable):
+        self.table = table
+
+    def pending(self, ends: Sequence[int]) -> list[int]:
+        cursor = self.table.cursor()
+        return [e for e in ends if e > cursor]
+
+    def deliver(self, parts: Sequence[DataFrame], ends: Sequence[int]) -> None:
+        self.table.apply_run(reduce(DataFrame.unionByName, parts), ends)
+
+
 def replay_into_replica(
     spark: SparkSession, source: FeedSource, settings: FeedSettings, replica: DataFrame, cursor: int, folder: str | None = None
 ) -> DataFrame:
@@ -54,8 +70,5 @@ def replay_into_replica(
     feed_dir = os.path.join(landed, "feed")
     drain(source, feed_dir, max_changes=settings.max_changes, start=table.cursor(), floor=settings.floor)
 
-    def apply(rows: DataFrame, batch_start: int, batch_end: int) -> None:
-        table.apply(rows, batch_end)
-
-    deliver_batches(spark, feed_dir, source, apply, os.path.join(landed, "checkpoint"), refresh=True)
+    deliver_batches(spark, feed_dir, source, _ReplicaSink(table), os.path.join(landed, "checkpoint"), refresh=True)
     return table.read()
