@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from small_tables import frames
-from tidemark.operators.batching import assign_batches, plan_batches
+from tidemark.operators.batching import BLOCK_ROWS, _blocks, assign_batches, plan_batches
 from tidemark.operators.netting import latest_versions
 
 
@@ -75,3 +75,9 @@ def test_many_blocks_and_starts(spark):
 )
 def test_planner_matches_greedy(spark, hist, cap, block_rows, start):
     check(spark, hist, [0, start], cap, block_rows)
+
+
+def test_a_block_stays_small_however_long_the_log_is(spark):
+    blocked, versions = _blocks(spark, spark.range(4_000_000).selectExpr("id as h", "1L as n"), BLOCK_ROWS)
+    assert versions == 4_000_000
+    assert max(r["count"] for r in blocked.groupBy("block").count().collect()) < 600_000

@@ -29,11 +29,12 @@ never on the rows, and keeps even that distributed:
 
 The driver holds per-block totals and runs: at most ``N + 1`` runs per block
 and never more than the block's versions, so in all at most
-``min(versions, blocks * (N + 1))`` small tuples. Chains that meet collapse
+``min(versions, blocks * (N + 1))``. Chains that meet collapse
 into one run, which keeps the count far lower when versions hold several
-keys; when every version holds one key they never meet, which is why blocks
-are large (two million versions, about 32 MB per pandas task): a billion
-such versions with the default cap send about half a million tuples.
+keys; when every version holds one key they never meet. A block of half a
+million versions keeps each column of its pandas task at 4 MB, whatever the
+size of the log, while a billion such versions with the default cap send
+about two million runs, which the driver holds as columns.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ from tidemark.columns import VERSION
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Histogram rows per block; a block is one pandas task.
-BLOCK_ROWS = 2_000_000
+BLOCK_ROWS = 500_000
 # Below this many versions the histogram is one block.
 MIN_SPLIT_ROWS = 20_000
 
@@ -379,16 +380,11 @@ def _plan(spark: SparkSession, blocked: DataFrame, starts: list[int], cap: int)
     v_after = {s: all_versions - sum(int(r[f"c{i}"] or 0) for r in totals) for i, s in enumerate(starts)}
     targets = sorted({s_at[s] + cap for s in starts if s_at[s] + cap <= total})
 
-    runs = blocked.groupBy(_BLOCK).applyInPandas(_summaries(offsets, cap, targets), _RUN_SCHEMA).collect()
-    head: dict[int, list[tuple[int, int, int]]] = {}
-    start_rows: dict[int, tuple[int, int]] = {}
-    for r in runs:
-        if r["kind"] == "head":
-            head.setdefault(int(r[_BLOCK]), []).append((int(r["target"]), int(r["term_s"]), int(r["hops"])))
-        else:
-            start_rows[int(r["target"])] = (int(r["term_s"]), int(r["hops"]))
-    for b in head:
-        head[b].sort()
+    runs = blocked.groupBy(_BLOCK).applyInPandas(_summaries(offsets, cap, targets), _RUN_SCHEMA).toArrow().to_pandas()
+    heads = runs[runs["kind"] == "head"].sort_values([_BLOCK, "target"])
+    head = {int(b): [rows[c].to_numpy() for c in ("target", "term_s", "hops")] for b, rows in heads.groupby(_BLOCK)}
+    first_rows = runs[runs["kind"] == "start"]
+    start_rows = {int(t): (int(s), int(n)) for t, s, n in zip(first_rows["target"], first_rows["term_s"], first_rows["hops"])}
 
     def block_of(t: int) -> int:
         return bisect.bisect_left(ends, t)
@@ -414,9 +410,9 @@ def _plan(spark: SparkSession, blocked: DataFrame, starts: list[int], cap: int)
                 term_s, hops = start_rows[t]
                 first = False
             else:
-                runs_b = head[b]
-                k = bisect.bisect_left(runs_b, (t, -1, -1))
-                _, term_s, hops = runs_b[k]
+                reached, last, between = head[b]
+                k = int(np.searchsorted(reached, t, side="left"))
+                term_s, hops = int(last[k]), int(between[k])
             events.append((b, t))
             count += hops
             p = term_s
