@@ -13,7 +13,8 @@ from tidemark.operators.cursors import CursorStore
 from tidemark.operators.netting import read_changes
 from tidemark.operators.replica import ReplicaTable
 from tidemark.operators.settings import FeedSettings
-from tidemark.streaming.feed import parquet_batch_sink, read_parquet_sink
+from tidemark.streaming.feed import deliver_batches, parquet_batch_sink, read_parquet_sink
+from tidemark.streaming.landing import drain
 from tidemark.streaming.replicas import replay_into_replica
 
 
@@ -84,3 +85,23 @@ def test_a_run_cut_short_leaves_the_replica_at_its_last_committed_batch(spark, s
     again.apply_run(changes, [3, 5, 7])
     rows = lambda df: sorted(map(str, df.collect()))
     assert again.cursor() == 7 and rows(again.read()) == rows(accounts) == rows(again.compact())
+
+
+def test_a_restart_delivers_the_interrupted_batch_and_the_rest_in_one_run(spark, scratch):
+    publish(spark, scratch, LOG, LOG_SCHEMA, "log")
+    publish(spark, scratch, ACCOUNTS, ACCOUNTS_SCHEMA, "table")
+    source, feed_dir, out = source_over(spark, scratch), os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    drain(source, feed_dir, max_changes=2)
+    good = parquet_batch_sink(out)
+
+    def failing(rows, start, end):
+        if end == 5:
+            raise RuntimeError("made-up sink failure for the test")
+        good(rows, start, end)
+
+    with pytest.raises(Exception):
+        deliver_batches(spark, feed_dir, source, failing, os.path.join(scratch, "ck"))
+    assert {r["batch_end"] for r in read_parquet_sink(spark, out, source).collect()} == {3}
+    deliver_batches(spark, feed_dir, source, good, os.path.join(scratch, "ck"))
+    assert len(os.listdir(os.path.join(out, "rows"))) == 2
+    assert sorted((r["id"], r["batch_end"]) for r in read_parquet_sink(spark, out, source).collect()) == [(1, 3), (2, 7), (3, 5), (4, 5), (5, 3), (6, 5)]
