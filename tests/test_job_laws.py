@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import functions as F
 
 from tidemark.columns import VERSION
 from tidemark.operators.netting import latest_versions
 from tidemark.plans import changes, conform, feeds, health, versions
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import SCHEMAS, read_table, table_path
 
 
 def accounts_floor(spark, d):
@@ -130,3 +131,19 @@ def test_ordered_changes_arrive_in_sequence(spark, sf001):
     assert [r["seq"] for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r[VERSION], r["account_id"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_tracked_tables_are_drained_side_by_side(spark, scratch, monkeypatch):
+    tables = {
+        "accounts": [],
+        "account_changes": [(1, "I", 7, None), (4, "D", 7, None)],
+        "postings": [],
+        "posting_changes": [(2, "I", 3, 1, None)],
+        "tracked_tables": [("accounts", ["account_id"], None, 0, True), ("postings", ["journal_id", "line_no"], None, 0, True)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(scratch, name))
+    both, drain = threading.Barrier(2, timeout=60), feeds.drain
+    monkeypatch.setattr(feeds, "drain", lambda *a, **k: both.wait() >= 0 and drain(*a, **k))
+    found = {tuple(r) for r in feeds.drain_all_tracked_tables(spark, scratch).select("table_name", "batch_end", VERSION).collect()}
+    assert found == {("accounts", 4, 4), ("postings", 2, 2)}

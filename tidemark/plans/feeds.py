@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,14 +119,18 @@ def drain_all_tracked_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = [s.read_log().select(VERSION) for s in sources.values()]
     end = reduce(DataFrame.unionByName, logs).agg(F.max(VERSION)).collect()[0][0]
     base = fresh_dir(spark, "all-tables")
-    parts = []
-    for name, source in sources.items():
+
+    def landed(name: str) -> DataFrame:
+        source, feed_dir = sources[name], os.path.join(base, name)
         s = source_settings(spark, tables_dir, source)
-        feed_dir = os.path.join(base, name)
         drain(source, feed_dir, max_changes=s.max_changes, start=s.floor or 0, floor=s.floor, end=end)
-        landed = read_landed(spark, feed_dir, source)
-        parts.append(landed.select(F.lit(name).alias("table_name"), "batch_end", VERSION, OP, key_array(source.keys).alias("key")))
-    return reduce(DataFrame.unionByName, parts)
+        rows = read_landed(spark, feed_dir, source)
+        return rows.select(F.lit(name).alias("table_name"), "batch_end", VERSION, OP, key_array(source.keys).alias("key"))
+
+    # The feeds share nothing but the end version, so one fills the cores that another leaves idle.
+    with ThreadPoolExecutor(len(sources)) as pool:
+        parts = [pool.submit(inheritable_thread_target(spark)(landed), name) for name in sources]
+    return reduce(DataFrame.unionByName, [p.result() for p in parts])
 
 
 def resume_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
