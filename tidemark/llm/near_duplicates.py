@@ -13,10 +13,12 @@ full sets. Documents with equal sets are one class from the start. Each document
 is first tried with its best partner; only what this leaves in different groups
 is tried further, so a group of thousands of copies costs a few links for each.
 
-In a bucket of many unlike documents, such as those that share one long passage,
-neighbours are not enough. Documents of such buckets are searched again without
-sketches: two sets that are alike must share one of their rarest shingles, so
-only those are joined, as many of each set as the sizes of both demand.
+In a small bucket every two documents are candidates. In a large one each is only
+tried with the one before it, which is enough to join many copies to one group.
+Where a large bucket still holds several groups, such as unlike documents that
+share one long passage, its documents are searched again without sketches: two
+sets that are alike must share one of their rarest shingles, so only those are
+joined, as many of each set as the sizes of both demand.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ ROWS = 4
 BASE = 1.02
 #: Pairs estimated below this are not verified: five standard errors under the threshold.
 LEAST_ESTIMATE = 0.55
+#: The same for pairs of large buckets, where the search by rare shingles finds the alike ones that this leaves out.
+LIKELY_ESTIMATE = 0.7
 #: In a bucket of so many documents, all are candidates of each other.
 COMPLETE = 4
 #: Sets that share a shingle are compared in lists of about so many.
@@ -124,10 +128,14 @@ def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
+def _rows_of(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``id`` is in one of ``pairs``."""
+    return table.join(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), "id", "left_semi")
+
+
 def _with_ends(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
-    """``pairs`` with the columns that ``table`` holds for ``a`` and for ``b``. Rows of other ids are left out before anything moves."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
-    needed = table.join(ids, "id", "left_semi")
+    """``pairs`` with the columns that ``table`` holds for ``a`` and for ``b``."""
+    needed = _rows_of(pairs, table)
     end = lambda name: needed.select(F.col("id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
     return pairs.join(end("a"), "a").join(end("b"), "b")
 
@@ -139,21 +147,25 @@ def _alike_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose sketches may be alike and whose full sets are."""
+    """The pairs whose sketches reach the estimate that they ask for, ``least``, and whose full sets are alike."""
     known = _with_ends(saved(pairs, "tried-pairs"), sketches, "n", "bands")
-    likely = known.where(F.arrow_udf(_estimate, "double")("a_bands", "b_bands", "a_n", "b_n") >= LEAST_ESTIMATE).select("a", "b")
+    likely = known.where(F.arrow_udf(_estimate, "double")("a_bands", "b_bands", "a_n", "b_n") >= F.col("least")).select("a", "b")
     return _alike_pairs(likely, texts)
 
 
 def _beside(lead: DataFrame) -> DataFrame:
-    """Each document in each bucket that it shares: the bucket's size, and the ids of its neighbours and of the bucket's first."""
+    """Each document in each bucket that it shares: the bucket's size, and the ids that it is to be tried with."""
     dealt = lead.select("id", "bands", F.posexplode("bands").alias("band", "value")).select(
         "id", "band", "value", F.get("bands", (F.col("band") + 1) % BANDS).alias("next")
     )
     whole = Window.partitionBy("band", "value")
     bucket = whole.orderBy("next", "id")
-    beside = F.array(F.lag("id", 1).over(bucket), F.lag("id", 2).over(bucket), F.first("id").over(bucket))
-    return dealt.select("id", "band", "value", beside.alias("beside"), F.count("*").over(whole).alias("size")).where("size > 1")
+    placed = dealt.select(
+        "id", "band", "value", F.lag("id", 1).over(bucket).alias("one"), F.lag("id", 2).over(bucket).alias("two"),
+        F.first("id").over(bucket).alias("first"), F.count("*").over(whole).alias("size"),
+    ).where("size > 1")
+    beside = F.when(F.col("size") > COMPLETE, F.array("one")).otherwise(F.array("one", "two", "first"))
+    return placed.select("id", "band", "value", beside.alias("beside"), "size")
 
 
 def _crowded(buckets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -242,19 +254,18 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     lead = saved(lead.select("id", "n", "bands"), "classes")
 
     buckets = saved(_beside(lead), "buckets")
-    near = buckets.select(F.col("id").alias("x"), F.explode("beside").alias("y")).where("x <> y")
-    pairs = saved(
-        near.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).groupBy("a", "b").agg(F.count("*").alias("bands")), "pairs"
-    )
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = saved(own.join(ends, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    least = F.when(F.col("size") > COMPLETE, LIKELY_ESTIMATE).otherwise(LEAST_ESTIMATE)
+    near = buckets.select(F.col("id").alias("x"), F.explode("beside").alias("y"), least.alias("least")).where("x <> y")
+    near = near.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "least")
+    pairs = saved(near.groupBy("a", "b").agg(F.count("*").alias("bands"), F.min("least").alias("least")), "pairs")
+    texts = saved(_rows_of(pairs, own).dropDuplicates(["id"]), "texts")
 
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("bands", -F.col("a"))).alias("a")).select("a", "b")
+    best = pairs.groupBy("b").agg(F.max_by(F.struct("a", "least"), F.struct("bands", -F.col("a"))).alias("best")).select("best.*", "b")
     links = saved(_verified(best, lead, texts), "links")
     groups = components(links)
     grouped = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
     placed = pairs.join(grouped("a"), "a", "left").join(grouped("b"), "b", "left")
-    apart = placed.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").join(best, ["a", "b"], "left_anti")
+    apart = placed.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b", "least").join(best, ["a", "b"], "left_anti")
     # Groups found so far go on as stars, which take fewer turns than the links they came from.
     links = groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(_verified(apart, lead, texts))
 
