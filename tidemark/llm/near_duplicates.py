@@ -50,6 +50,8 @@ LISTED = 512
 REMEMBERED = 16
 #: Shingles are counted by so many bits of their hash to tell common ones from rare ones.
 COUNT_BITS = 18
+#: Ids are marked in so many words of 64 bits to leave out most rows of other ids before a join.
+MARK_WORDS = 1 << 18
 
 _FACTORS = np.random.default_rng(31).integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -129,8 +131,17 @@ def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _rows_of(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose ``id`` is in one of ``pairs``."""
-    return table.join(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), "id", "left_semi")
+    """The rows of ``table`` whose ``id`` is in one of ``pairs``.
+
+    Each id sets one bit of a table of fixed size that every task gets. Rows
+    whose bit is not set are left out where they lie, so few others move.
+    """
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    word, bit = F.pmod(F.xxhash64("id"), F.lit(MARK_WORDS)), F.expr("shiftleft(1L, cast(pmod(hash(id), 64) as int))")
+    marks = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks"))
+    marked = table.withColumn("word", word).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(bit) != 0)
+    # Not a semi-join: Spark would move that one ahead of the marks.
+    return marked.select(table.columns).join(ids, "id")
 
 
 def _with_ends(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
