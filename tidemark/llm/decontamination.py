@@ -198,7 +198,8 @@ def find_benchmark_words(text: Column, automata: list[Automaton]) -> Column:
                 ["n_words", "n_hit", "items", "spans"],
             )
 
-    return F.arrow_udf(find, FOUND)(text)
+    # To a deterministic function Spark gives every text twice where its result is both filtered by and returned.
+    return F.arrow_udf(find, FOUND).asNondeterministic()(text)
 
 
 def remove_benchmark_text(docs: DataFrame, automata: list[Automaton], text: str = "text", most: float = MOST_COVERAGE) -> DataFrame:

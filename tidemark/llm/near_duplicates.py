@@ -38,6 +38,8 @@ PERCENT = 75
 BANDS = 32
 ROWS = 4
 BASE = 1.02
+#: Texts are cut into shingles about so many bytes at a time; the arrays for that take many times as much memory.
+CHUNK_BYTES = 1 << 17
 #: Pairs estimated below this are not verified: five standard errors under the threshold.
 LEAST_ESTIMATE = 0.55
 #: The same for pairs of large buckets, where the search by rare shingles finds the alike ones that this leaves out.
@@ -59,7 +61,7 @@ _FACTORS = np.random.default_rng(31).integers(0, 1 << 31, BANDS * ROWS, dtype=np
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text, the sorted hashes of its distinct shingles. A shorter text is one shingle, one without words none."""
     hasher = tx.SpanHasher()
-    for chunk in tx.chunks(texts):
+    for chunk in tx.chunks(texts, CHUNK_BYTES):
         folded = tx.Chunk(tx.FOLD[chunk.data], chunk.offsets)
         starts, ends, firsts = tx.word_spans(folded, tx.SPACE)
         hasher.load(folded.data)
